@@ -10,12 +10,22 @@ return the rows that run wrote.
 
 from __future__ import annotations
 
-from datetime import date
+import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.operators import sales
-from tillbook.sources import Tables
+from tillbook.config import new_workspace
+from tillbook.operators import (
+    customers, dashboard, inventory, invoicing, kpis, ledger, onboarding, periods, quality,
+    reports, sales, snapshots, workforce,
+)
+from tillbook.plans.stores import AppendStore, DailySummaryStore
+from tillbook.schemas import DAILY_SUMMARY_COLUMNS
+from tillbook.sources import Tables, ingest_sources
+from tillbook.streaming.daily_close import DailyCloseStream
+from tillbook.streaming.low_stock_alerts import LowStockAlertStream
 
 # Default business calendar of a run: the close of the last business day and
 # the monthly analysis window used by snapshots and KPIs.
@@ -79,3 +89,451 @@ def daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return sales.daily_summary(t.companies, t.customers, t.sales_invoices,
                                t.sales_invoice_items)
+
+
+# -- customers -----------------------------------------------------------------
+
+def customer_credit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_credit(t.customers, t.sales_invoices)
+
+
+def customer_credit_status_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_credit_status(t.customers, t.sales_invoices)
+
+
+def customer_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_totals(t.customers, t.sales_invoices)
+
+
+def customer_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_report(t.customers, t.sales_invoices)
+
+
+def customer_report_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_report_total(t.customers, t.sales_invoices)
+
+
+def recent_invoices_job(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
+    return customers.recent_invoices(_tables(spark, base_dir).sales_invoices, limit)
+
+
+def top_customers_job(spark: SparkSession, base_dir: str, search: str = "be",
+                      limit: int = 100) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.top_customers(t.customers, t.sales_invoices, search, limit)
+
+
+def _months(t: Tables, first=FIRST_MONTH, last=LAST_MONTH) -> DataFrame:
+    return periods.month_periods(t.companies, first, last)
+
+
+def customer_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.customer_growth(_months(t), t.sales_invoices)
+
+
+# -- ledger and balances ---------------------------------------------------------
+
+def ledger_postings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.ledger_postings(t.gl_entries, t.accounts)
+
+
+def receivables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.receivables(t.companies, t.sales_invoices)
+
+
+def payables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.payables(t.companies, t.purchase_invoices)
+
+
+def cash_balance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.cash_balance(t.companies, t.gl_entries, t.accounts)
+
+
+def period_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.period_revenue(_months(t), t.sales_invoices)
+
+
+def period_cogs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.period_cogs(_months(t), t.sales_invoices, t.sales_invoice_items)
+
+
+def operating_expenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return ledger.operating_expenses(_months(t), t.gl_entries, t.accounts)
+
+
+# -- snapshots, KPIs and reports -------------------------------------------------------
+
+def financial_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return snapshots.financial_snapshot(t, _months(t))
+
+
+def marketing_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return snapshots.marketing_snapshot(t, _months(t))
+
+
+def operating_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return snapshots.operating_snapshot(t, _months(t))
+
+
+def financial_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.financial_kpis(financial_snapshot_job(spark, base_dir))
+
+
+def marketing_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.marketing_kpis(marketing_snapshot_job(spark, base_dir))
+
+
+def operating_kpis_job(spark: SparkSession, base_dir: str, days: int = 365) -> DataFrame:
+    return kpis.operating_kpis(operating_snapshot_job(spark, base_dir), days)
+
+
+def kpi_display_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return kpis.kpi_display(snapshots.snapshot_structs(t, _months(t)))
+
+
+def health_reports_job(spark: SparkSession, base_dir: str, overrides: DataFrame | None = None,
+                       store: str | None = None, created_at=None) -> DataFrame:
+    """Build the health report of every company and month and append it to a store."""
+    t = _tables(spark, base_dir)
+    built = reports.health_reports(snapshots.snapshot_structs(t, _months(t)), t.companies,
+                                   overrides, created_at)
+    target = AppendStore(spark, store or os.path.join(new_workspace(spark, "health-reports"),
+                                                      "health_reports"), ("name",))
+    return target.append(built)
+
+
+def kpi_long_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.kpi_long(health_reports_job(spark, base_dir))
+
+
+def report_lookup_job(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """Look a stored report up by name; by default the first company's June 2025 report."""
+    stored = health_reports_job(spark, base_dir)
+    if name is None:
+        first = (stored.where(F.col("from_date") == F.lit(date(2025, 6, 1)))
+                 .orderBy("company").select("name").limit(1).collect())
+        name = first[0]["name"] if first else ""
+    return reports.report_lookup(stored, name)
+
+
+def briefing_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return reports.briefing_inputs(snapshots.snapshot_structs(t, _months(t)), t.companies)
+
+
+# -- dashboard -----------------------------------------------------------------
+
+def dashboard_job(spark: SparkSession, base_dir: str, as_of: date = AS_OF) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return dashboard.dashboard(t.companies, t.sales_invoices, t.sales_invoice_items, t.bins,
+                               t.item_catalog, t.employees, as_of)
+
+
+def shop_activity_flags_job(spark: SparkSession, base_dir: str, as_of: date = AS_OF) -> DataFrame:
+    return dashboard.shop_activity_flags(dashboard_job(spark, base_dir, as_of))
+
+
+def headcount_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return workforce.headcount(t.companies, t.employees)
+
+
+# -- stock -------------------------------------------------------------------------
+
+def low_stock_bins_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.low_stock_bins(t.bins, t.item_catalog)
+
+
+def low_stock_count_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.low_stock_count(t.bins, t.item_catalog)
+
+
+def low_stock_report_job(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.low_stock_report(t.bins, t.item_catalog, limit)
+
+
+def low_stock_digest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.low_stock_digest(t.bins, t.item_catalog)
+
+
+def stock_valuation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.stock_valuation(t.bins, t.item_catalog)
+
+
+def item_markup_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.item_markup(_tables(spark, base_dir).item_catalog)
+
+
+def goods_received_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inventory.goods_received(_tables(spark, base_dir).purchase_invoices)
+
+
+# -- staff ---------------------------------------------------------------------------
+
+def active_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workforce.active_employees(_tables(spark, base_dir).employees)
+
+
+def attendance_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return workforce.attendance_history(t.employees, t.attendance)
+
+
+def default_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return workforce.default_records(t.attendance, t.employees)
+
+
+def bulk_attendance_job(spark: SparkSession, base_dir: str, day: date = ATTENDANCE_DATE,
+                        status: str = "Present", store: str | None = None) -> DataFrame:
+    """Mark ``status`` for every unmarked active employee and append the records.
+
+    Records created by earlier runs into the same ``store`` count as marks, so
+    a second run creates nothing.  Returns the records this run created.
+    """
+    t = _tables(spark, base_dir)
+    target = AppendStore(spark, store or os.path.join(new_workspace(spark, "attendance"),
+                                                      "attendance"),
+                         ("employee", "attendance_date"))
+    existing = t.attendance.select("employee", "attendance_date", "docstatus")
+    created = target.read()
+    if created is not None:
+        existing = existing.unionByName(created.select("employee", "attendance_date",
+                                                       "docstatus"))
+    records = workforce.bulk_attendance(t.employees, existing, day, status)
+    return target.append(records)
+
+
+def accept_attendance_job(spark: SparkSession, base_dir: str, requests: DataFrame,
+                          store: str | None = None) -> DataFrame:
+    """Write draft records for accepted requests; refused ones go to a rejects folder."""
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "attendance-requests")
+    decided = workforce.review_attendance_requests(requests, t.employees, t.attendance)
+    AppendStore(spark, os.path.join(folder, "refused_requests"), ("request_id",)).append(
+        decided.where(F.col("refusal").isNotNull()))
+    drafts = decided.where(F.col("refusal").isNull()).select(
+        "employee", "employee_name", "company", "attendance_date", "status",
+        F.lit(workforce.DRAFT).cast("int").alias("docstatus"))
+    return AppendStore(spark, os.path.join(folder, "attendance"),
+                       ("employee", "attendance_date")).append_new(drafts)
+
+
+# -- setup and invoicing -----------------------------------------------------------------
+
+def normalize_shops_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return onboarding.normalize_shops(_tables(spark, base_dir).companies)
+
+
+def resolve_tax_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return onboarding.resolve_tax_accounts(t.companies, t.accounts)
+
+
+def default_warehouses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return onboarding.default_warehouses(t.companies, t.warehouses)
+
+
+def onboard_prices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return onboarding.onboard_prices(_tables(spark, base_dir).companies)
+
+
+def default_invoices_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return invoicing.default_invoices(t.sales_invoices, t.companies, t.accounts)
+
+
+def invoice_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return invoicing.invoice_totals(t.sales_invoices, t.sales_invoice_items, t.companies,
+                                    t.accounts)
+
+
+def receipts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return invoicing.receipts(t.sales_invoices, t.sales_invoice_items, t.companies)
+
+
+def validate_records_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Write rule violations to a rejects table and return them."""
+    t = _tables(spark, base_dir)
+    found = quality.validate_records(t.companies, t.sales_invoices, t.item_catalog)
+    target = AppendStore(spark, store or os.path.join(new_workspace(spark, "rejects"),
+                                                      "rejects"),
+                         ("table_name", "record", "rule"))
+    return target.append(found)
+
+
+# -- daily close ---------------------------------------------------------------------
+
+def _summary_store(spark: SparkSession, store: str | None) -> DailySummaryStore:
+    return DailySummaryStore(spark, store or os.path.join(
+        new_workspace(spark, "daily-close"), "daily_summaries"))
+
+
+def close_days(spark: SparkSession, base_dir: str, date_from: date, date_to: date,
+               store: str | None = None) -> DataFrame:
+    """Close every day in [date_from, date_to] for every trading company.
+
+    Rows whose (company, date) is already stored are skipped: the first write
+    wins and a rerun over an overlapping range appends only missing keys.
+    Returns the rows this run appended, with their series names.
+    """
+    t = _tables(spark, base_dir)
+    rows = sales.daily_summary(t.companies, t.customers, t.sales_invoices,
+                               t.sales_invoice_items, date_from, date_to)
+    return _summary_store(spark, store).append_new(rows)
+
+
+def daily_close_job(spark: SparkSession, base_dir: str, run_date: date = RUN_DATE,
+                    store: str | None = None) -> DataFrame:
+    """The nightly close: store yesterday's summary of every trading company."""
+    closed = run_date - timedelta(days=1)
+    return close_days(spark, base_dir, closed, closed, store).select(*DAILY_SUMMARY_COLUMNS)
+
+
+def backfill_daily_summaries_job(spark: SparkSession, base_dir: str,
+                                 date_from: date = BACKFILL_FROM, date_to: date = BACKFILL_TO,
+                                 store: str | None = None) -> DataFrame:
+    """Close every past day of a range, first write wins."""
+    return close_days(spark, base_dir, date_from, date_to, store).select(*DAILY_SUMMARY_COLUMNS)
+
+
+def number_documents_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Store the summaries of all days and return their series names."""
+    t = _tables(spark, base_dir)
+    rows = sales.daily_summary(t.companies, t.customers, t.sales_invoices, t.sales_invoice_items)
+    return _summary_store(spark, store).append_new(rows).select("name", "company", "date")
+
+
+# -- shop setup ------------------------------------------------------------------------
+
+def _setup_store(spark: SparkSession, folder: str, table: str, keys) -> AppendStore:
+    return AppendStore(spark, os.path.join(folder, table), tuple(keys))
+
+
+def tax_templates_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Append each shop's sales tax template unless its title is stored already."""
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "setup")
+    return _setup_store(spark, folder, "tax_templates", ("title",)).append_new(
+        onboarding.tax_templates(t.companies, t.accounts))
+
+
+def ensure_master_rows_job(spark: SparkSession, base_dir: str,
+                           store: str | None = None) -> DataFrame:
+    """Append the walk-in customer, its group and the root territory where missing.
+
+    Seeds appended by an earlier run into the same store count as present.
+    """
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "setup")
+    target = _setup_store(spark, folder, "master_rows", ("dimension", "name"))
+    return target.append_new(onboarding.missing_master_rows(t.customers))
+
+
+def onboard_items_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "setup")
+    return _setup_store(spark, folder, "items", ("company", "item_name")).append_new(
+        onboarding.onboard_items(t.companies))
+
+
+def opening_stock_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "setup")
+    return _setup_store(spark, folder, "stock_entries", ("company", "slot")).append_new(
+        onboarding.opening_stock(t.companies, t.warehouses))
+
+
+def shop_setup_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Complete setup of every shop and report what each step created for it.
+
+    Settings are stored as a snapshot of this run; templates, master rows,
+    items, prices and stock entries are appended only where missing, so a
+    second run into the same store writes nothing new.
+    """
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "setup")
+    _setup_store(spark, folder, "shop_settings", ("company",)).append_new(
+        onboarding.normalize_shops(t.companies))
+    templates = _setup_store(spark, folder, "tax_templates", ("title",))
+    templates.append_new(onboarding.tax_templates(t.companies, t.accounts))
+    _setup_store(spark, folder, "master_rows", ("dimension", "name")).append_new(
+        onboarding.missing_master_rows(t.customers))
+    items = _setup_store(spark, folder, "items", ("company", "item_name")).append_new(
+        onboarding.onboard_items(t.companies))
+    prices = _setup_store(spark, folder, "item_prices", ("company", "item_name")).append_new(
+        onboarding.onboard_prices(t.companies))
+    stock = _setup_store(spark, folder, "stock_entries", ("company", "slot")).append_new(
+        onboarding.opening_stock(t.companies, t.warehouses))
+
+    def created(rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy("company").agg(F.count(F.lit(1)).alias(column))
+
+    shop_rows = onboarding.shops(t.companies).select(F.col("name").alias("company"))
+    stored = templates.read()
+    if stored is None:
+        stored = onboarding.tax_templates(t.companies, t.accounts).limit(0)
+    stored_templates = stored.select("company", F.col("title").alias("tax_template"))
+    report = (shop_rows
+              .join(stored_templates, "company", "left")
+              .join(onboarding.default_warehouses(t.companies, t.warehouses).withColumnRenamed(
+                  "warehouse", "default_warehouse"), "company", "left")
+              .join(created(items, "items_created"), "company", "left")
+              .join(created(prices, "prices_created"), "company", "left")
+              .join(created(stock, "stock_entries_created"), "company", "left"))
+    return report.select(
+        "company", "tax_template", "default_warehouse",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("items_created", "prices_created", "stock_entries_created")])
+
+
+def ingest_sources_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store typed, replay-free copies of the twelve tables and report row counts."""
+    return ingest_sources(spark, base_dir, out_dir or new_workspace(spark, "ingest"))
+
+
+# -- streams ----------------------------------------------------------------------------
+
+def stream_daily_close_job(spark: SparkSession, base_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
+    """Run the invoice feed through the continuous close until it is drained,
+    close the days still open, and return the stored summaries."""
+    stream = DailyCloseStream(spark, base_dir, work_dir or new_workspace(spark, "stream-close"))
+    query = stream.start()
+    query.awaitTermination()
+    stream.close_all()
+    return stream.summaries().select(*DAILY_SUMMARY_COLUMNS)
+
+
+def stream_low_stock_alerts_job(spark: SparkSession, base_dir: str,
+                                work_dir: str | None = None) -> DataFrame:
+    """Run the invoice feed through the alert stream and return all alerts."""
+    stream = LowStockAlertStream(spark, base_dir,
+                                 work_dir or new_workspace(spark, "stream-alerts"))
+    stream.start().awaitTermination()
+    return stream.alerts().drop("batch_id")
