@@ -51,10 +51,13 @@ class DailyCloseStream:
         self.store = DailySummaryStore(spark, os.path.join(work_dir, "daily_summaries"))
 
     def feed(self, path: str | None = None) -> DataFrame:
-        """The invoice feed as a stream of files (one table file or a folder of them)."""
-        path = path or os.path.join(self.base_dir, "sales_invoices.parquet")
-        return (self.spark.readStream.schema(table_schema("sales_invoices"))
-                .option("maxFilesPerTrigger", 1).parquet(path))
+        """The invoice feed as a stream of files: a folder of invoice files, or by
+        default the invoice table file of the data folder."""
+        reader = (self.spark.readStream.schema(table_schema("sales_invoices"))
+                  .option("maxFilesPerTrigger", 1))
+        if path is None:
+            reader, path = reader.option("pathGlobFilter", "sales_invoices.parquet"), self.base_dir
+        return reader.parquet(path)
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)

@@ -33,9 +33,11 @@ class LowStockAlertStream:
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
     def feed(self, path: str | None = None) -> DataFrame:
-        path = path or os.path.join(self.base_dir, "sales_invoices.parquet")
-        return (self.spark.readStream.schema(table_schema("sales_invoices"))
-                .option("maxFilesPerTrigger", 1).parquet(path))
+        reader = (self.spark.readStream.schema(table_schema("sales_invoices"))
+                  .option("maxFilesPerTrigger", 1))
+        if path is None:
+            reader, path = reader.option("pathGlobFilter", "sales_invoices.parquet"), self.base_dir
+        return reader.parquet(path)
 
     def alerts(self) -> DataFrame:
         """All alerts written so far (empty before the first batch)."""
