@@ -179,12 +179,14 @@ def kpi_set_struct(domain: str, get: Getter, days: int = DAYS_IN_YEAR) -> Column
                       for category, names in LAYOUTS[domain]])
 
 
-def _flat(name: str) -> Column:
-    return F.col(name)
+def _kpi_frame(domain: str, snapshot: DataFrame, days: int = DAYS_IN_YEAR) -> DataFrame:
+    present = set(snapshot.columns)
 
+    def get(name: str) -> Column:
+        # A field the snapshot lacks counts as 0, like a null.
+        return F.col(name) if name in present else F.lit(None).cast("double")
 
-def _kpi_frame(domain: str, snapshot: DataFrame, days: int = DAYS_IN_YEAR) -> DataFrame:
-    values = kpi_values(domain, _flat, days)
+    values = kpi_values(domain, get, days)
     return snapshot.select(*PERIOD_KEYS, *[values[m].alias(m) for m in metrics(domain)])
 
 
