@@ -8,8 +8,10 @@ counted invoice for an earlier day can follow: every day before D is closed.
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its counted invoices to an invoice log, under its batch id
-   (a replayed batch overwrites its own partition, so nothing is doubled);
+1. appends its counted invoices to an invoice log, under its batch id and
+   partitioned by posting date (a replayed batch overwrites its own
+   partition, so nothing is doubled; closing a day reads only that day's
+   folders);
 2. records how far days are closed (progress, also under its batch id);
 3. closes the days that became closed in this batch, computing their summary
    over the log with the batch job's operators and appending them to the
@@ -88,7 +90,7 @@ class DailyCloseStream:
         counted = batch.where(
             (F.col("docstatus") == 1) & (utc_date("creation") <= F.col("posting_date"))
         ).select(*LOG_COLUMNS)
-        (counted.write.mode("overwrite")
+        (counted.write.mode("overwrite").partitionBy("posting_date")
          .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
         entered = batch.agg(F.max(utc_date("creation")).alias("d")).collect()[0]["d"]
         previous = self._closed_through(batch_id)
