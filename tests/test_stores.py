@@ -119,3 +119,15 @@ def test_validation_rows_are_stored_not_raised(spark, mid_dir):
 
 def test_day_constant_is_a_business_day():
     assert DAY.isoformat() == "2025-07-07"
+
+
+def test_json_seed_files_read_with_the_declared_schema(spark):
+    folder = fresh_dir("seeds-")
+    with open(os.path.join(folder, "customers.json"), "w", encoding="utf-8") as f:
+        f.write('{"name": "Walk-in Customer", "customer_name": "Walk-in Customer", '
+                '"customer_group": "Individual", "territory": "All Territories", '
+                '"disabled": false, "creation": "2024-01-01T00:00:00Z"}\n')
+    from tillbook.sources import read_table
+    row = read_table(spark, folder, "customers", "json").first()
+    assert row["name"] == "Walk-in Customer" and row["disabled"] is False
+    assert row["creation"] == dt.datetime(2024, 1, 1)

@@ -9,14 +9,55 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.schemas import TABLES, table_schema
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its declared schema.
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read ``<base_dir>/<name>.<fmt>`` with its declared schema.
 
-    Parquet column chunks are read by name, so projections and filters placed
-    later reach the scan (column pruning and pushed-down predicates).
+    ``fmt`` is ``parquet`` (the exports), ``json`` (seed files, one object per
+    line) or ``csv`` (with a header row).  Parquet column chunks are read by
+    name, so projections and filters placed later reach the scan (column
+    pruning and pushed-down predicates).
     """
-    path = os.path.join(base_dir, f"{name}.parquet")
-    return spark.read.schema(table_schema(name)).parquet(path)
+    path = os.path.join(base_dir, f"{name}.{fmt}")
+    reader = spark.read.schema(table_schema(name))
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "json":
+        return reader.option("mode", "FAILFAST").json(path)
+    if fmt == "csv":
+        return reader.option("header", "true").option("mode", "FAILFAST").csv(path)
+    raise ValueError(f"unsupported format {fmt!r}")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, db_table: str | None = None,
+                    partition_column: str | None = None, bounds: tuple | None = None,
+                    partitions: int = 1, properties: dict | None = None) -> DataFrame:
+    """Read one table from the operational database over JDBC with its declared
+    column types (``customSchema``), optionally in ``partitions`` parallel
+    range reads over a numeric or date ``partition_column``."""
+    reader = (spark.read.format("jdbc").option("url", url)
+              .option("dbtable", db_table or name)
+              .option("customSchema", table_schema(name)))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column and bounds:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
+                  .option("numPartitions", str(partitions)))
+    columns = [c.split(" ", 1)[0] for c in _top_level(table_schema(name))]
+    return reader.load().select(*columns)
+
+
+def _top_level(ddl: str) -> list[str]:
+    parts, depth, current = [], 0, ""
+    for ch in ddl:
+        depth += ch == "<"
+        depth -= ch == ">"
+        if ch == "," and depth == 0:
+            parts.append(current.strip())
+            current = ""
+        else:
+            current += ch
+    return parts + ([current.strip()] if current.strip() else [])
 
 
 class Tables:
