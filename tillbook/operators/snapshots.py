@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillbook.operators.customers import customer_growth
 from tillbook.operators.inventory import stock_valuation
 from tillbook.operators.ledger import (
-    cash_balance, operating_expenses, payables, period_cogs, period_revenue, receivables,
+    CASH_ACCOUNT_TYPES, NON_OPERATING_EXPENSE_TYPES, ledger_postings, payables, period_cogs,
 )
+from tillbook.operators.sales import submitted_invoices
 from tillbook.operators.periods import PERIOD_KEYS
 from tillbook.operators.workforce import headcount
 
@@ -26,25 +27,78 @@ OPERATING_MEASURES = ("revenue", "cogs", "receivables", "payables", "stock", "st
 ALL_MEASURES = tuple(dict.fromkeys(FINANCIAL_MEASURES + MARKETING_MEASURES + OPERATING_MEASURES))
 
 
+def sales_days(invoices: DataFrame) -> DataFrame:
+    """Submitted invoices per company and day: net revenue, orders, positive outstanding."""
+    heads = submitted_invoices(invoices, ("name", "company", "posting_date", "net_total",
+                                          "outstanding_amount"))
+    owed = F.col("outstanding_amount")
+    return heads.groupBy("company", "posting_date").agg(
+        F.sum("net_total").alias("revenue"), F.count(F.lit(1)).alias("orders"),
+        F.sum(F.when(owed > 0, owed)).alias("receivable"))
+
+
+def ledger_days(gl_entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Counted postings per company and day: operating expenses and cash movement."""
+    postings = ledger_postings(gl_entries, accounts)
+    kind = F.col("account_type")
+    is_opex = ((F.col("root_type") == F.lit("Expense")) & kind.isNotNull()
+               & ~kind.isin(*NON_OPERATING_EXPENSE_TYPES))
+    is_cash = kind.isin(*CASH_ACCOUNT_TYPES)
+    return postings.where(is_opex | is_cash).groupBy("company", "posting_date").agg(
+        F.sum(F.when(is_opex, F.col("amount"))).alias("opex"),
+        F.sum(F.when(is_cash, F.col("amount"))).alias("cash"))
+
+
+def period_and_balance_sums(periods: DataFrame, daily: DataFrame, in_period: dict,
+                            all_days: dict) -> DataFrame:
+    """Sums over each period's days and over all days of its company, in one pass.
+
+    Each period meets every day row of its company (at most companies x periods
+    x days rows, independent of the fact volume); ``in_period`` columns sum the
+    days between the period's bounds, ``all_days`` columns sum every day
+    (balances that ignore the period).
+    """
+    p = periods.select(*PERIOD_KEYS).alias("p")
+    d = daily.alias("d")
+    joined = p.join(d, F.col("p.company") == F.col("d.company"), "left")
+    inside = F.col("d.posting_date").between(F.col("p.from_date"), F.col("p.to_date"))
+    aggs = ([F.sum(F.when(inside, F.col(f"d.{src}"))).alias(out) for out, src in in_period.items()]
+            + [F.sum(F.col(f"d.{src}")).alias(out) for out, src in all_days.items()])
+    return joined.groupBy(F.col("p.company").alias("company"), F.col("p.from_date"),
+                          F.col("p.to_date")).agg(*aggs)
+
+
 def period_measures(tables, periods: DataFrame, include=ALL_MEASURES) -> DataFrame:
-    """Raw measures of each period: only those named in ``include`` are computed."""
+    """Raw measures of each period: only those named in ``include`` are computed.
+
+    Invoice headers are read once for revenue, orders and receivables, and the
+    ledger once for operating expenses and cash; cost of goods (lines), buyer
+    counts, payables, staff and stock value come from their own tables.
+    """
     keys = list(PERIOD_KEYS)
     out = periods.select(*keys)
+    in_period, all_days = {}, {}
     if "revenue" in include:
-        out = out.join(period_revenue(periods, tables.sales_invoices), keys, "left")
+        in_period.update(revenue="revenue", order_count="orders")
+    if "receivables" in include:
+        all_days.update(accounts_receivable="receivable")
+    if in_period or all_days:
+        out = out.join(period_and_balance_sums(periods, sales_days(tables.sales_invoices),
+                                               in_period, all_days), keys, "left")
+    in_period, all_days = {}, {}
+    if "opex" in include:
+        in_period.update(operating_expenses="opex")
+    if "cash" in include:
+        all_days.update(cash_equivalents="cash")
+    if in_period or all_days:
+        out = out.join(period_and_balance_sums(
+            periods, ledger_days(tables.gl_entries, tables.accounts), in_period, all_days),
+            keys, "left")
     if "cogs" in include:
         out = out.join(period_cogs(periods, tables.sales_invoices,
                                    tables.sales_invoice_items), keys, "left")
-    if "opex" in include:
-        out = out.join(operating_expenses(periods, tables.gl_entries, tables.accounts),
-                       keys, "left")
     if "growth" in include:
         out = out.join(customer_growth(periods, tables.sales_invoices), keys, "left")
-    if "cash" in include:
-        out = out.join(cash_balance(tables.companies, tables.gl_entries, tables.accounts),
-                       "company", "left")
-    if "receivables" in include:
-        out = out.join(receivables(tables.companies, tables.sales_invoices), "company", "left")
     if "payables" in include:
         out = out.join(payables(tables.companies, tables.purchase_invoices), "company", "left")
     if "staff" in include:
