@@ -131,3 +131,12 @@ def test_json_seed_files_read_with_the_declared_schema(spark):
     row = read_table(spark, folder, "customers", "json").first()
     assert row["name"] == "Walk-in Customer" and row["disabled"] is False
     assert row["creation"] == dt.datetime(2024, 1, 1)
+
+
+def test_scan_table_pushes_fields_filter_order_and_limit(spark, small_dir):
+    from tillbook.sources import scan_table
+    df = scan_table(spark, small_dir, "employees", fields=["name", "company"],
+                    where="status = 'Active'", order_by=["name"], limit=3)
+    rows = df.collect()
+    assert len(rows) <= 3 and [r["name"] for r in rows] == sorted(r["name"] for r in rows)
+    assert df.columns == ["name", "company"]

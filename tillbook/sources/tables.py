@@ -60,6 +60,24 @@ def _top_level(ddl: str) -> list[str]:
     return parts + ([current.strip()] if current.strip() else [])
 
 
+def scan_table(spark: SparkSession, base_dir: str, name: str, fields=None, where=None,
+               order_by=None, limit: int | None = None) -> DataFrame:
+    """A typed read of one table with optional columns, filter, order and limit.
+
+    ``where`` is a Column or SQL text; it and ``fields`` reach the Parquet scan.
+    """
+    df = read_table(spark, base_dir, name)
+    if where is not None:
+        df = df.where(where)
+    if fields:
+        df = df.select(*fields)
+    if order_by:
+        df = df.orderBy(*order_by)
+    if limit is not None:
+        df = df.limit(limit)
+    return df
+
+
 class Tables:
     """The twelve tables of one data folder, read on first use.
 
