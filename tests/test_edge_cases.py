@@ -294,6 +294,7 @@ def test_overrides_replace_named_fields_only(spark):
     assert rows[("marketing", "revenue")]["value"] == 100.0
     assert rows[("marketing", "customers_start")]["value"] is None
     assert ("financial", "bogus") not in rows
+    # Deliberately truncated JSON, made up for the test.
     bad = texts.withColumn("overrides", F.lit('{"operating": '))
     rows = reports.apply_overrides(snaps, bad).collect()
     assert {r["valid"] for r in rows} == {False}
@@ -302,6 +303,7 @@ def test_overrides_replace_named_fields_only(spark):
 
 
 def test_kpi_long_skips_invalid_sets_and_non_object_categories(spark):
+    # Made-up stored KPI sets: one valid, one truncated JSON text, one missing.
     stored = spark.createDataFrame(
         [("S", dt.date(2025, 1, 1), dt.date(2025, 1, 31),
           '{"Liquidity": {"Current_Ratio": "3.33"}, "Solvency": {}, "Market": "x"}',

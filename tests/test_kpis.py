@@ -1,4 +1,4 @@
-"""KPI calculators: golden values of the reference records, empty records,
+"""KPI calculators: golden values of three worked example records, empty records,
 guarded division, percent text and the rounding rule."""
 
 import datetime as dt
