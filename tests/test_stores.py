@@ -140,3 +140,15 @@ def test_scan_table_pushes_fields_filter_order_and_limit(spark, small_dir):
     rows = df.collect()
     assert len(rows) <= 3 and [r["name"] for r in rows] == sorted(r["name"] for r in rows)
     assert df.columns == ["name", "company"]
+
+
+def test_ingest_fails_on_a_type_that_differs_from_the_schema(spark, small_dir):
+    import pytest
+    from tillbook.sources import ingest_sources
+    folder = fresh_dir("drift-")
+    raw = spark.read.parquet(os.path.join(small_dir, "employees.parquet"))
+    # Made-up drift: the joining date arrives as text.
+    raw.withColumn("date_of_joining", F.col("date_of_joining").cast("string")).write.parquet(
+        os.path.join(folder, "employees.parquet"))
+    with pytest.raises(Exception):
+        ingest_sources(spark, folder, fresh_dir("drift-out-"), tables=("employees",)).collect()

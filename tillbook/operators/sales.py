@@ -50,17 +50,16 @@ def submitted_invoices(invoices: DataFrame, columns=INVOICE_COLUMNS,
     return distinct_copies(rows.select(*columns))
 
 
-def distinct_copies(rows: DataFrame, key: str = "name") -> DataFrame:
-    """Drop replayed rows of a projection that includes the row's ``key``.
-
-    Rows sharing a key are identical copies, so removing exact duplicates of
-    the projection keeps one row per key.  Rows are hash-partitioned by the
-    key first: the distinct then needs no shuffle of its own, and a following
-    join on that key (invoice name = line parent) reuses the partitioning.
-    ``distinct`` plans as a hash aggregate, where keeping the first row per
-    key would need a sort-based aggregate over string buffers.
+def distinct_copies(rows: DataFrame) -> DataFrame:
+    """Drop replayed rows of a projection that includes the row's name.
+
+    Rows sharing a name are identical copies, so removing exact duplicates of
+    the projection keeps one row per name.  ``distinct`` plans as a hash
+    aggregate with a map-side pass: every task collapses the copies it reads
+    before the shuffle, so even a group of copies holding a large share of all
+    rows sends one row per task instead of landing on a single reducer.
     """
-    return rows.repartition(key).distinct()
+    return rows.distinct()
 
 
 def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS) -> DataFrame:
@@ -71,7 +70,7 @@ def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS)
     """
     head_cols = [c for c in heads.columns if c != "name"]
     keyed = heads.withColumnRenamed("name", "parent")
-    picked = distinct_copies(lines.select("name", "parent", *line_columns), "parent")
+    picked = distinct_copies(lines.select("name", "parent", *line_columns))
     joined = picked.join(keyed, "parent", "inner")
     return joined.select("name", "parent", *head_cols, *line_columns)
 
