@@ -62,15 +62,23 @@ def distinct_copies(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
-def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS) -> DataFrame:
+def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS,
+                 selective: bool = False) -> DataFrame:
     """Lines of the given (already distinct) invoices, one row per line name.
 
     Replayed line copies are removed before the join, so the join and every
-    later aggregate see each line once.
+    later aggregate see each line once.  When ``heads`` is a narrow selection
+    (one day, a short date range), ``selective`` first keeps only lines whose
+    parent is among them (a semi-join, broadcast by Spark when the selection
+    is small), so de-duplication shuffles that selection's lines instead of
+    the whole table.
     """
     head_cols = [c for c in heads.columns if c != "name"]
     keyed = heads.withColumnRenamed("name", "parent")
-    picked = distinct_copies(lines.select("name", "parent", *line_columns))
+    picked = lines.select("name", "parent", *line_columns)
+    if selective:
+        picked = picked.join(keyed.select("parent"), "parent", "left_semi")
+    picked = distinct_copies(picked)
     joined = picked.join(keyed, "parent", "inner")
     return joined.select("name", "parent", *head_cols, *line_columns)
 
@@ -172,6 +180,16 @@ def daily_new_customers(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
+# Date ranges up to this many days count as a narrow selection of invoices.
+NARROW_RANGE_DAYS = 31
+
+
+def _narrow(date_from, date_to) -> bool:
+    if date_from is None or date_to is None:
+        return False
+    return (date_to - date_from).days < NARROW_RANGE_DAYS
+
+
 def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFrame,
                   lines: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Daily close figures per trading company and posting day.
@@ -200,7 +218,7 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
 
     quantities = item_quantities_of(
         attach_lines(heads.select("name", "company", "posting_date"), lines,
-                     ("item_code", "item_name", "qty")))
+                     ("item_code", "item_name", "qty"), selective=_narrow(date_from, date_to)))
     items = quantities.groupBy("company", "posting_date").agg(
         trunc_to_long(F.sum("quantity")).alias("total_items_sold"), _top_struct())
 
