@@ -443,6 +443,20 @@ def tax_templates_job(spark: SparkSession, base_dir: str, store: str | None = No
         onboarding.tax_templates(t.companies, t.accounts))
 
 
+def _append_master_rows(spark: SparkSession, folder: str, missing: DataFrame) -> DataFrame:
+    """Append each missing seed to its own dimension table (customer,
+    customer_group, territory) and return the rows appended by this run."""
+    from functools import reduce
+
+    written = []
+    for dimension, _ in onboarding.MASTER_SEEDS:
+        target = _setup_store(spark, folder, f"{dimension}_seeds", ("name",))
+        rows = missing.where(F.col("dimension") == F.lit(dimension)).select("name")
+        written.append(target.append_new(rows).select(F.lit(dimension).alias("dimension"),
+                                                      "name"))
+    return reduce(DataFrame.unionByName, written)
+
+
 def ensure_master_rows_job(spark: SparkSession, base_dir: str,
                            store: str | None = None) -> DataFrame:
     """Append the walk-in customer, its group and the root territory where missing.
@@ -451,8 +465,7 @@ def ensure_master_rows_job(spark: SparkSession, base_dir: str,
     """
     t = _tables(spark, base_dir)
     folder = store or new_workspace(spark, "setup")
-    target = _setup_store(spark, folder, "master_rows", ("dimension", "name"))
-    return target.append_new(onboarding.missing_master_rows(t.customers))
+    return _append_master_rows(spark, folder, onboarding.missing_master_rows(t.customers))
 
 
 def onboard_items_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -482,8 +495,7 @@ def shop_setup_job(spark: SparkSession, base_dir: str, store: str | None = None)
         onboarding.normalize_shops(t.companies))
     templates = _setup_store(spark, folder, "tax_templates", ("title",))
     templates.append_new(onboarding.tax_templates(t.companies, t.accounts))
-    _setup_store(spark, folder, "master_rows", ("dimension", "name")).append_new(
-        onboarding.missing_master_rows(t.customers))
+    _append_master_rows(spark, folder, onboarding.missing_master_rows(t.customers))
     items = _setup_store(spark, folder, "items", ("company", "item_name")).append_new(
         onboarding.onboard_items(t.companies))
     prices = _setup_store(spark, folder, "item_prices", ("company", "item_name")).append_new(
