@@ -84,3 +84,48 @@ def test_alerts_are_emitted_once_per_invoice(spark, small_dir):
     assert again.alerts().count() == first
     row = again.alerts().first()
     assert 0 < len(row["first_items"]) <= 5 and row["more_count"] <= 45
+
+
+def test_late_invoices_are_ignored_and_closed_days_stay_closed(spark):
+    from tests.builders import company, invoice, line, table
+    base = tempfile.mkdtemp(prefix="late-feed-")
+    d1, d2, d3 = dt.date(2025, 7, 1), dt.date(2025, 7, 2), dt.date(2025, 7, 3)
+    utc = dt.timezone.utc
+
+    def at(day, hour=12):
+        return dt.datetime.combine(day, dt.time(hour), utc)
+
+    table(spark, "companies", [company("S", "S")]).write.parquet(
+        os.path.join(base, "companies.parquet"))
+    table(spark, "customers", []).write.parquet(os.path.join(base, "customers.parquet"))
+    table(spark, "sales_invoice_items", [
+        line("L1", "A", "X", 2), line("L2", "B", "X", 5), line("L3", "C", "Y", 1)]).write.parquet(
+        os.path.join(base, "sales_invoice_items.parquet"))
+    feed = os.path.join(base, "feed")
+    batches = [
+        [invoice("A", "S", 100, day=d1, created=at(d1))],
+        # B belongs to day 1 but is entered on day 2: it never counts.
+        [invoice("B", "S", 50, day=d1, created=at(d2)), invoice("C", "S", 10, day=d2,
+                                                                  created=at(d2))],
+        [invoice("D", "S", 1, day=d3, created=at(d3))],
+    ]
+    stream = DailyCloseStream(spark, base, os.path.join(base, "work"))
+    for i, rows in enumerate(batches):
+        table(spark, "sales_invoices", rows).write.parquet(os.path.join(feed, f"batch-{i}"))
+        os.replace(os.path.join(feed, f"batch-{i}"), os.path.join(feed, f"f{i}"))
+    incoming = os.path.join(base, "incoming")
+    os.makedirs(incoming)
+    for i in range(len(batches)):
+        src = os.path.join(feed, f"f{i}")
+        for f in sorted(os.listdir(src)):
+            if f.endswith(".parquet"):
+                os.replace(os.path.join(src, f), os.path.join(incoming, f"{i:03d}-{f}"))
+    stream.start(stream.feed(incoming)).awaitTermination()
+    closed_before_end = {r["date"] for r in stream.summaries().collect()}
+    assert closed_before_end == {d1, d2}
+    stream.close_all()
+    rows = {r["date"]: r for r in stream.summaries().collect()}
+    assert set(rows) == {d1, d2, d3}
+    assert float(rows[d1]["total_sales"]) == 100.0 and rows[d1]["total_invoices"] == 1
+    assert rows[d1]["total_items_sold"] == 2
+    assert float(rows[d2]["total_sales"]) == 10.0 and rows[d2]["top_selling_item"] == "Item Y"
