@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tillbook",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """A session configured the way the jobs expect.
 
-    Business dates are UTC, adaptive execution re-plans joins and coalesces
-    small shuffle partitions at run time, and the web UI stays off.
+    Business dates are UTC, adaptive execution re-plans joins, splits skewed
+    join partitions and coalesces small shuffle partitions at run time, and the
+    web UI stays off.  ``extra_conf`` adds cluster settings (see the README).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "tillbook",
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
