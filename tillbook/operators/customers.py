@@ -141,23 +141,38 @@ def top_customers(customers: DataFrame, invoices: DataFrame, search: str = "",
                          "total_purchases", "outstanding_credit", "last_purchase")
 
 
+def is_buyer():
+    """A named customer other than the walk-in customer."""
+    return F.col("customer").isNotNull() & (F.col("customer") != F.lit(WALK_IN_CUSTOMER))
+
+
+def first_purchases_of(heads: DataFrame) -> DataFrame:
+    """Date of each buyer's first invoice per company from distinct submitted
+    invoice headers; the walk-in customer and unnamed sales are not buyers."""
+    return heads.where(is_buyer()).groupBy("company", "customer").agg(
+        F.min("posting_date").alias("first_date"))
+
+
 def first_purchases(invoices: DataFrame) -> DataFrame:
     """Date of each buyer's first submitted invoice per company, walk-in excluded."""
-    heads = submitted_invoices(
-        invoices, ("name", "company", "customer", "posting_date"),
-        F.col("customer").isNotNull() & (F.col("customer") != F.lit(WALK_IN_CUSTOMER)))
-    return heads.groupBy("company", "customer").agg(F.min("posting_date").alias("first_date"))
+    heads = submitted_invoices(invoices, ("name", "company", "customer", "posting_date"),
+                               is_buyer())
+    return first_purchases_of(heads)
 
 
 def customer_growth(periods: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Distinct buyers before and up to each period, and the new ones.
+    """Distinct buyers before and up to each period, and the new ones."""
+    return customer_growth_of(periods, first_purchases(invoices))
+
+
+def customer_growth_of(periods: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Buyer counts per period from first-purchase dates.
 
     Distinct counts do not add across days, so buyers are reduced to their
     first purchase date per company; a period's counts are then sums of daily
     first-purchase counts, joined by company with a date-range condition.
     """
-    firsts = first_purchases(invoices).groupBy("company", "first_date").agg(
-        F.count(F.lit(1)).alias("buyers"))
+    firsts = firsts.groupBy("company", "first_date").agg(F.count(F.lit(1)).alias("buyers"))
     p = periods.alias("p")
     f = firsts.alias("f")
     joined = p.join(f, (F.col("p.company") == F.col("f.company"))

@@ -91,7 +91,13 @@ def period_revenue(periods: DataFrame, invoices: DataFrame) -> DataFrame:
 def period_cogs(periods: DataFrame, invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Cost of goods sold (line cost * qty) and units sold per company and period."""
     heads = submitted_invoices(invoices, ("name", "company", "posting_date"))
-    sold = attach_lines(heads, lines, ("qty", "valuation_rate"))
+    return period_cogs_of(periods, heads, lines)
+
+
+def period_cogs_of(periods: DataFrame, heads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Cost of goods sold and units sold from distinct submitted invoice headers."""
+    sold = attach_lines(heads.select("name", "company", "posting_date"), lines,
+                        ("qty", "valuation_rate"))
     daily = sold.groupBy("company", "posting_date").agg(
         F.sum(F.col("valuation_rate") * F.col("qty")).alias("cogs"),
         F.sum("qty").alias("qty"))

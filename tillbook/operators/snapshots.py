@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.customers import customer_growth
+from tillbook.config import materialize
+from tillbook.operators.customers import customer_growth_of, first_purchases_of
 from tillbook.operators.inventory import stock_valuation
 from tillbook.operators.ledger import (
-    CASH_ACCOUNT_TYPES, NON_OPERATING_EXPENSE_TYPES, ledger_postings, payables, period_cogs,
+    CASH_ACCOUNT_TYPES, NON_OPERATING_EXPENSE_TYPES, ledger_postings, payables, period_cogs_of,
 )
 from tillbook.operators.sales import submitted_invoices
 from tillbook.operators.periods import PERIOD_KEYS
@@ -27,10 +28,17 @@ OPERATING_MEASURES = ("revenue", "cogs", "receivables", "payables", "stock", "st
 ALL_MEASURES = tuple(dict.fromkeys(FINANCIAL_MEASURES + MARKETING_MEASURES + OPERATING_MEASURES))
 
 
+HEAD_COLUMNS = ("name", "company", "customer", "posting_date", "net_total",
+                "outstanding_amount")
+
+
 def sales_days(invoices: DataFrame) -> DataFrame:
     """Submitted invoices per company and day: net revenue, orders, positive outstanding."""
-    heads = submitted_invoices(invoices, ("name", "company", "posting_date", "net_total",
-                                          "outstanding_amount"))
+    return sales_days_of(submitted_invoices(invoices, HEAD_COLUMNS))
+
+
+def sales_days_of(heads: DataFrame) -> DataFrame:
+    """Per company and day from distinct submitted invoice headers."""
     owed = F.col("outstanding_amount")
     return heads.groupBy("company", "posting_date").agg(
         F.sum("net_total").alias("revenue"), F.count(F.lit(1)).alias("orders"),
@@ -71,19 +79,30 @@ def period_and_balance_sums(periods: DataFrame, daily: DataFrame, in_period: dic
 def period_measures(tables, periods: DataFrame, include=ALL_MEASURES) -> DataFrame:
     """Raw measures of each period: only those named in ``include`` are computed.
 
-    Invoice headers are read once for revenue, orders and receivables, and the
-    ledger once for operating expenses and cash; cost of goods (lines), buyer
-    counts, payables, staff and stock value come from their own tables.
+    Invoice headers are de-duplicated once for revenue, orders, receivables,
+    cost of goods and buyer counts, and the ledger is read once for operating
+    expenses and cash; payables, staff and stock value come from their own
+    tables.
     """
     keys = list(PERIOD_KEYS)
     out = periods.select(*keys)
+    heads = None
+    uses = sum(m in include for m in ("revenue", "cogs", "growth")) + (
+        "receivables" in include and "revenue" not in include)
+    if uses:
+        heads = submitted_invoices(tables.sales_invoices, HEAD_COLUMNS)
+        if uses > 1:
+            # De-duplicate the headers once and store them in the shared
+            # folder; every measure below reads that copy instead of scanning
+            # and shuffling the invoice table again.
+            heads = materialize(heads, "invoice-heads")
     in_period, all_days = {}, {}
     if "revenue" in include:
         in_period.update(revenue="revenue", order_count="orders")
     if "receivables" in include:
         all_days.update(accounts_receivable="receivable")
     if in_period or all_days:
-        out = out.join(period_and_balance_sums(periods, sales_days(tables.sales_invoices),
+        out = out.join(period_and_balance_sums(periods, sales_days_of(heads),
                                                in_period, all_days), keys, "left")
     in_period, all_days = {}, {}
     if "opex" in include:
@@ -95,10 +114,9 @@ def period_measures(tables, periods: DataFrame, include=ALL_MEASURES) -> DataFra
             periods, ledger_days(tables.gl_entries, tables.accounts), in_period, all_days),
             keys, "left")
     if "cogs" in include:
-        out = out.join(period_cogs(periods, tables.sales_invoices,
-                                   tables.sales_invoice_items), keys, "left")
+        out = out.join(period_cogs_of(periods, heads, tables.sales_invoice_items), keys, "left")
     if "growth" in include:
-        out = out.join(customer_growth(periods, tables.sales_invoices), keys, "left")
+        out = out.join(customer_growth_of(periods, first_purchases_of(heads)), keys, "left")
     if "payables" in include:
         out = out.join(payables(tables.companies, tables.purchase_invoices), "company", "left")
     if "staff" in include:
