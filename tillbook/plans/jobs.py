@@ -548,4 +548,4 @@ def stream_low_stock_alerts_job(spark: SparkSession, base_dir: str,
     stream = LowStockAlertStream(spark, base_dir,
                                  work_dir or new_workspace(spark, "stream-alerts"))
     stream.start().awaitTermination()
-    return stream.alerts().drop("batch_id")
+    return stream.alerts().drop("batch_id", "entry_date")

@@ -4,6 +4,11 @@ Each micro-batch re-reads current stock (bins and catalogue), computes the
 low-stock digest once (a single row at most) and attaches it to the batch's
 new submitted invoices.  Invoices already alerted in earlier batches are
 skipped; a replayed batch overwrites only its own output partition.
+
+Replayed copies of an invoice are identical rows, so they share the day the
+invoice was entered.  Alerts are stored by that entry day and an arriving
+invoice is compared only with earlier alerts of the same entry days, which
+Spark prunes to those folders instead of reading every alert ever written.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions import utc_date
 from tillbook.operators.inventory import low_stock_digest
 from tillbook.schemas import table_schema
 from tillbook.sources import read_table
@@ -22,7 +28,7 @@ from tillbook.sources import read_table
 ALERT_SCHEMA = (
     "invoice STRING, company STRING, first_items ARRAY<STRUCT<item_code: STRING, "
     "item_name: STRING, actual_qty: DECIMAL(18,3), reorder_point: INT, warehouse: STRING>>, "
-    "more_count BIGINT, batch_id BIGINT")
+    "more_count BIGINT, batch_id BIGINT, entry_date DATE")
 
 
 class LowStockAlertStream:
@@ -48,14 +54,21 @@ class LowStockAlertStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         sold = batch.where(F.col("docstatus") == 1).select(
-            F.col("name").alias("invoice"), "company").distinct()
-        earlier = self.alerts().where(F.col("batch_id") < batch_id).select("invoice")
-        fresh = sold.join(earlier, "invoice", "left_anti")
+            F.col("name").alias("invoice"), "company",
+            utc_date("creation").alias("entry_date")).distinct()
+        # Earlier alerts of this batch's entry days only: a semi-join on the
+        # partition column lets Spark prune the other days' folders.
+        days = sold.select("entry_date").distinct()
+        earlier = (self.alerts().where(F.col("batch_id") < batch_id)
+                   .select("invoice", "entry_date").join(days, "entry_date", "left_semi"))
+        fresh = sold.join(earlier, ["invoice", "entry_date"], "left_anti")
         digest = low_stock_digest(read_table(self.spark, self.base_dir, "bins"),
                                   read_table(self.spark, self.base_dir, "item_catalog"))
         # The digest has at most one row, so this attaches it without a shuffle.
-        out = fresh.crossJoin(F.broadcast(digest))
-        out.write.mode("overwrite").parquet(os.path.join(self.alerts_dir, f"batch_id={batch_id}"))
+        out = fresh.crossJoin(F.broadcast(digest)).select(
+            "invoice", "company", "first_items", "more_count", "entry_date")
+        (out.write.mode("overwrite").partitionBy("entry_date")
+         .parquet(os.path.join(self.alerts_dir, f"batch_id={batch_id}")))
 
     def start(self, feed: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
         writer = ((feed if feed is not None else self.feed()).writeStream
