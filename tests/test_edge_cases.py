@@ -330,3 +330,31 @@ def test_empty_far_future_period_has_all_fields(spark):
     row = one(snapshots.financial_snapshot(t, months))
     assert all(isinstance(row[f], float) for f in snapshots.FINANCIAL_FIELDS)
     assert Decimal(0) == Decimal(str(row["Revenue"]))
+
+
+def test_tax_account_priority(spark):
+    from tillbook.operators import onboarding
+    comps = table(spark, "companies", [company("A", "A1"), company("B", "B1"), company("C", "C1")])
+
+    def acct(name, comp, kind, group=False):
+        return {"name": name, "account_name": name, "company": comp, "root_type": "Liability",
+                "account_type": kind, "is_group": group}
+
+    accts = table(spark, "accounts", [
+        acct("Creditors - A1", "A", "Payable"), acct("Duty - A1", "A", "Tax"),
+        acct("Zeta - B1", "B", "Tax"), acct("Beta - B1", "B", "Tax"),
+        acct("Alpha - B1", "B", "Tax", group=True), acct("Other - C1", "C", "Cash")])
+    got = {r["company"]: r["account"]
+           for r in onboarding.resolve_tax_accounts(comps, accts).collect()}
+    assert got == {"A": "Creditors - A1", "B": "Beta - B1", "C": None}
+
+
+def test_search_wildcards_and_case(spark):
+    people = table(spark, "customers", [customer("C1", customer_name="Abebe"),
+                                        customer("C2", customer_name="ALEMU"),
+                                        customer("C3", customer_name="Kebede", disabled=True)])
+    inv = table(spark, "sales_invoices", [invoice("A", "S", 10, customer="C3")])
+    names = [r["customer"] for r in customers.top_customers(people, inv, "BE").collect()]
+    assert names == ["C3", "C1"]
+    assert [r["customer"] for r in customers.top_customers(people, inv, "a%u").collect()] == \
+        ["C2"]

@@ -83,3 +83,18 @@ def test_snapshot_revenue_matches_period_revenue(spark, mid_dir):
     rev = jobs.period_revenue_job(spark, mid_dir)
     rows = fin.join(rev, ["company", "from_date", "to_date"]).collect()
     assert rows and all(Decimal(str(r["Revenue"])) == r["revenue"] for r in rows)
+
+
+def test_without_overrides_nobody_is_lost(spark, mid_dir):
+    rows = jobs.marketing_kpis_job(spark, mid_dir).collect()
+    assert rows and {r["Churn_Rate"] for r in rows} == {0.0}
+    assert {r["LTV"] for r in rows} == {0.0}
+    assert {r["Status"] for r in rows} == {"Needs Optimization"}
+
+
+def test_placeholder_kpis_stay_zero(spark, mid_dir):
+    fin = jobs.financial_kpis_job(spark, mid_dir).collect()
+    assert {r["TIE"] for r in fin} == {0.0} and {r["PE_Ratio"] for r in fin} == {0.0}
+    ops = jobs.operating_kpis_job(spark, mid_dir).collect()
+    assert {r["Defect_Rate"] for r in ops} == {0.0}
+    assert {r["Capacity_Utilization"] for r in ops} <= {0.0, 1.0}
