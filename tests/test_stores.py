@@ -152,3 +152,32 @@ def test_ingest_fails_on_a_type_that_differs_from_the_schema(spark, small_dir):
         os.path.join(folder, "employees.parquet"))
     with pytest.raises(Exception):
         ingest_sources(spark, folder, fresh_dir("drift-out-"), tables=("employees",)).collect()
+
+
+def test_jobs_read_the_ingested_copy_like_the_exports(spark, mid_dir):
+    out = fresh_dir("ingested-")
+    jobs.ingest_sources_job(spark, mid_dir, out_dir=out).collect()
+    for job in (jobs.daily_summary_job, jobs.dashboard_job, jobs.customer_report_job):
+        raw = sorted(tuple(r) for r in job(spark, mid_dir).collect())
+        clean = sorted(tuple(r) for r in job(spark, out).collect())
+        assert raw == clean
+    close_raw = jobs.daily_close_job(spark, mid_dir, store=os.path.join(fresh_dir("c1-"), "s"))
+    close_clean = jobs.daily_close_job(spark, out, store=os.path.join(fresh_dir("c2-"), "s"))
+    assert sorted(tuple(r) for r in close_raw.collect()) == \
+        sorted(tuple(r) for r in close_clean.collect())
+
+
+def test_one_day_close_reads_one_month_of_ingested_lines(spark, mid_dir):
+    from tillbook.operators import sales
+    from tillbook.sources import Tables
+    out = fresh_dir("ingested-")
+    jobs.ingest_sources_job(spark, mid_dir, out_dir=out).collect()
+    t = Tables(spark, out)
+    day = dt.date(2025, 7, 7)
+    df = sales.daily_summary(t.companies, t.customers, t.sales_invoices, t.sales_invoice_items,
+                             day, day)
+    text = df._jdf.queryExecution().executedPlan().toString()
+    scans = [ln for ln in text.splitlines()
+             if "sales_invoice_items.parquet" in ln and "FileScan" in ln]
+    assert scans and all("invoice_month" in ln.split("PartitionFilters")[1].split("]")[0]
+                         for ln in scans)

@@ -43,7 +43,8 @@ def dashboard(companies: DataFrame, invoices: DataFrame, lines: DataFrame, bins:
 
     day_heads = submitted_invoices(invoices, ("name", "company", "posting_date"), today)
     top = top_selling_item_of(item_quantities_of(
-        attach_lines(day_heads, lines, ("item_code", "item_name", "qty"), selective=True))).select(
+        attach_lines(day_heads, lines, ("item_code", "item_name", "qty"), selective=True,
+                     months=(as_of, as_of)))).select(
         "company", F.col("item_name").alias("top_item"))
 
     staff = headcount(companies, employees)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import trunc_to_long, utc_date
+from tillbook.schemas import LINE_MONTH
 
 WALK_IN_CUSTOMER = "Walk-in Customer"
 
@@ -63,7 +64,7 @@ def distinct_copies(rows: DataFrame) -> DataFrame:
 
 
 def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS,
-                 selective: bool = False) -> DataFrame:
+                 selective: bool = False, months: tuple | None = None) -> DataFrame:
     """Lines of the given (already distinct) invoices, one row per line name.
 
     Replayed line copies are removed before the join, so the join and every
@@ -71,10 +72,14 @@ def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS,
     (one day, a short date range), ``selective`` first keeps only lines whose
     parent is among them (a semi-join, broadcast by Spark when the selection
     is small), so de-duplication shuffles that selection's lines instead of
-    the whole table.
+    the whole table.  ``months`` (first and last day of the selection) prunes
+    lines stored by invoice month, as the ingest job lays them out.
     """
     head_cols = [c for c in heads.columns if c != "name"]
     keyed = heads.withColumnRenamed("name", "parent")
+    if months is not None and LINE_MONTH in lines.columns:
+        lines = lines.where(F.col(LINE_MONTH).between(F.trunc(F.lit(months[0]), "month"),
+                                                     F.trunc(F.lit(months[1]), "month")))
     picked = lines.select("name", "parent", *line_columns)
     if selective:
         picked = picked.join(keyed.select("parent"), "parent", "left_semi")
@@ -210,6 +215,7 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
         condition)
     trading = companies.where(~F.col("is_group")).select(F.col("name").alias("company"))
     heads = heads.join(trading, "company", "left_semi")
+    narrow = _narrow(date_from, date_to)
 
     totals = heads.groupBy("company", "posting_date").agg(
         F.sum("grand_total").cast(MONEY).alias("total_sales"),
@@ -218,7 +224,8 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
 
     quantities = item_quantities_of(
         attach_lines(heads.select("name", "company", "posting_date"), lines,
-                     ("item_code", "item_name", "qty"), selective=_narrow(date_from, date_to)))
+                     ("item_code", "item_name", "qty"), selective=narrow,
+                     months=(date_from, date_to) if narrow else None))
     items = quantities.groupBy("company", "posting_date").agg(
         trunc_to_long(F.sum("quantity")).alias("total_items_sold"), _top_struct())
 

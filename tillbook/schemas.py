@@ -67,6 +67,10 @@ TABLE_DDL = {
 
 TABLES = tuple(TABLE_DDL)
 
+# Folder partition column of invoice lines in ingested copies: the first day of
+# the month of the line's invoice (null for lines without an invoice).
+LINE_MONTH = "invoice_month"
+
 # Tables whose feed may replay rows: rows sharing a name are identical copies.
 REPLAYED_TABLES = ("sales_invoices", "sales_invoice_items")
 

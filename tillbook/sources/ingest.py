@@ -1,4 +1,15 @@
-"""Ingest: typed copies of the raw exports, with replayed invoice rows removed."""
+"""Ingest: typed copies of the raw exports, with replayed invoice rows removed.
+
+The stored folder is laid out for the daily jobs that read it afterwards
+(``Tables(spark, out_dir)`` reads it like the raw exports):
+
+* invoices and ledger postings are range-partitioned and sorted by posting
+  date, so each file covers a short span of days and a date predicate skips
+  whole files and row groups by their min/max statistics;
+* invoice lines, which carry no date of their own, are stored in folders by the
+  month of their invoice (``invoice_month``, null for lines without an
+  invoice), so a one-day close reads one month of lines instead of all of them.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +19,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import REPLAYED_TABLES, TABLES
+from tillbook.schemas import LINE_MONTH, REPLAYED_TABLES, TABLES
 from tillbook.sources.tables import read_table
 
-# How each stored table is laid out: clustering keys within files, so that
-# later date or key predicates can skip row groups by their min/max statistics.
-_CLUSTER_KEYS = {
-    "sales_invoices": ("company", "posting_date"),
-    "sales_invoice_items": ("parent",),
-    "gl_entries": ("company", "posting_date"),
-    "attendance": ("attendance_date",),
+
+# Columns the stored copies are range-partitioned and sorted by.  The name comes
+# last so that even one busy shop-day can be split between several tasks.
+_DATE_ORDER = {
+    "sales_invoices": ("posting_date", "company", "name"),
+    "gl_entries": ("posting_date", "company", "name"),
+    "attendance": ("attendance_date", "name"),
 }
 
 
@@ -31,15 +42,18 @@ def clean_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     df = read_table(spark, base_dir, name)
     if name in REPLAYED_TABLES:
         df = df.dropDuplicates(["name"])
-    keys = _CLUSTER_KEYS.get(name)
-    if keys:
-        df = df.sortWithinPartitions(*keys)
     return df
 
 
+def _with_invoice_month(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    months = invoices.select(F.col("name").alias("parent"),
+                             F.trunc("posting_date", "month").alias(LINE_MONTH))
+    return lines.join(months, "parent", "left").select(*lines.columns, LINE_MONTH)
+
+
 def ingest_sources(spark: SparkSession, base_dir: str, out_dir: str,
                    tables=TABLES) -> DataFrame:
-    """Store typed tables under ``out_dir`` and report their row counts.
+    """Store typed tables as ``<out_dir>/<name>.parquet`` and report row counts.
 
     A type that differs from the declared schema fails the read of that table.
     Returns one row per table: table_name, row_count (rows stored) and
@@ -47,10 +61,31 @@ def ingest_sources(spark: SparkSession, base_dir: str, out_dir: str,
     from the stored copy.
     """
     counts = []
-    for name in tables:
-        target = os.path.join(out_dir, name)
-        clean_table(spark, base_dir, name).write.mode("errorifexists").parquet(target)
-        stored = spark.read.parquet(target)
+    stored_invoices = None
+    order = list(tables)
+    if "sales_invoices" in order and "sales_invoice_items" in order:
+        # Invoices first: lines take their month from the stored invoices.
+        order.remove("sales_invoices")
+        order.insert(0, "sales_invoices")
+    for name in order:
+        target = os.path.join(out_dir, f"{name}.parquet")
+        df = clean_table(spark, base_dir, name)
+        writer = None
+        if name in _DATE_ORDER:
+            keys = _DATE_ORDER[name]
+            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        if name == "sales_invoice_items":
+            invoices = stored_invoices if stored_invoices is not None else clean_table(
+                spark, base_dir, "sales_invoices")
+            df = _with_invoice_month(df, invoices)
+            # Range partitions over (month, invoice) keep each task within one
+            # or two month folders while splitting a busy month between tasks.
+            writer = (df.repartitionByRange(LINE_MONTH, "parent")
+                      .sortWithinPartitions(LINE_MONTH, "parent").write.partitionBy(LINE_MONTH))
+        (writer or df.write).mode("errorifexists").parquet(target)
+        stored = read_table(spark, out_dir, name)
+        if name == "sales_invoices":
+            stored_invoices = stored
         first = stored.columns[0]
         counts.append(stored.agg(
             F.lit(name).alias("table_name"),
