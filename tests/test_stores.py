@@ -181,3 +181,12 @@ def test_one_day_close_reads_one_month_of_ingested_lines(spark, mid_dir):
              if "sales_invoice_items.parquet" in ln and "FileScan" in ln]
     assert scans and all("invoice_month" in ln.split("PartitionFilters")[1].split("]")[0]
                          for ln in scans)
+
+
+def test_ingesting_an_ingested_folder_keeps_the_counts(spark, small_dir):
+    first = fresh_dir("ingest-a-")
+    a = {r["table_name"]: tuple(r) for r in jobs.ingest_sources_job(
+        spark, small_dir, out_dir=first).collect()}
+    b = {r["table_name"]: tuple(r) for r in jobs.ingest_sources_job(
+        spark, first, out_dir=fresh_dir("ingest-b-")).collect()}
+    assert a == b

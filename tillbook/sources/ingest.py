@@ -46,6 +46,8 @@ def clean_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def _with_invoice_month(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    # An already ingested folder carries the month; it is recomputed, not doubled.
+    lines = lines.drop(LINE_MONTH)
     months = invoices.select(F.col("name").alias("parent"),
                              F.trunc("posting_date", "month").alias(LINE_MONTH))
     return lines.join(months, "parent", "left").select(*lines.columns, LINE_MONTH)
