@@ -358,3 +358,11 @@ def test_search_wildcards_and_case(spark):
     assert names == ["C3", "C1"]
     assert [r["customer"] for r in customers.top_customers(people, inv, "a%u").collect()] == \
         ["C2"]
+
+
+def test_report_total_exists_without_enabled_customers(spark):
+    people = table(spark, "customers", [customer("C1", disabled=True)])
+    inv = table(spark, "sales_invoices", [invoice("A", "S", 10, customer="C1")])
+    rows = customers.customer_report_total(people, inv).collect()
+    assert len(rows) == 1 and rows[0]["is_total"] and rows[0]["total_invoices"] == 0
+    assert rows[0]["total_purchases"] == 0 and rows[0]["currency"] == "ETB"

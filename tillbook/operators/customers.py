@@ -8,6 +8,8 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,9 +89,13 @@ def customer_report_total(customers: DataFrame, invoices: DataFrame) -> DataFram
 
     A rollup over the customer key computes the rows and their total in one
     aggregation; the total group receives only partial sums from each task.
+    One zero row with no customer name joins the input so that the total
+    exists even without enabled customers; its own detail row is dropped.
     """
     rows = customer_report_rows(customers, invoices)
-    rolled = rows.rollup("customer").agg(
+    seed = rows.sparkSession.createDataFrame(
+        [(None, None, 0, Decimal(0), Decimal(0), None, REPORT_CURRENCY)], rows.schema)
+    rolled = rows.unionByName(seed).rollup("customer").agg(
         F.max("phone").alias("phone"),
         F.sum("total_invoices").cast("long").alias("total_invoices"),
         F.sum("total_purchases").cast("decimal(38,2)").alias("total_purchases"),
@@ -97,6 +103,7 @@ def customer_report_total(customers: DataFrame, invoices: DataFrame) -> DataFram
         F.max("last_purchase").alias("last_purchase"),
         F.grouping_id().alias("level"))
     is_total = F.col("level") == F.lit(1)
+    rolled = rolled.where(is_total | F.col("customer").isNotNull())
     return rolled.select(
         F.when(is_total, F.lit(None)).otherwise(F.col("customer")).alias("customer"),
         is_total.alias("is_total"),
