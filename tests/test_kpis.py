@@ -125,3 +125,15 @@ def test_kpi_frames_keep_period_keys(spark):
     for frame in (kpis.financial_kpis(snapshot(spark, {})), kpis.marketing_kpis(snapshot(spark, {})),
                   kpis.operating_kpis(snapshot(spark, {}))):
         assert tuple(frame.columns[:3]) == PERIOD_KEYS
+
+
+def test_rounding_matches_python_round_on_random_doubles(spark):
+    import random
+    rng = random.Random(7)
+    values = [rng.uniform(-1e6, 1e6) for _ in range(3000)]
+    values += [rng.randint(-10 ** 7, 10 ** 7) / 1000 for _ in range(3000)]  # near ties
+    values += [k / 200 for k in range(-2000, 2001)]  # exact and inexact half cents
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r["r"] for r in df.select(py_round2(F.col("v")).alias("r")).collect()]
+    wrong = [(v, g) for v, g in zip(values, got) if g != round(v, 2)]
+    assert not wrong, wrong[:10]
