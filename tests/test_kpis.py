@@ -137,3 +137,16 @@ def test_rounding_matches_python_round_on_random_doubles(spark):
     got = [r["r"] for r in df.select(py_round2(F.col("v")).alias("r")).collect()]
     wrong = [(v, g) for v, g in zip(values, got) if g != round(v, 2)]
     assert not wrong, wrong[:10]
+
+
+def test_display_texts_match_python_on_random_ratios(spark):
+    import random
+    from tillbook.functions import number_text
+    rng = random.Random(11)
+    # Plain-number texts only ever receive values already rounded to 2 places.
+    ratios = [round(rng.uniform(-50, 50), 2) for _ in range(3000)] + [0.0, 1.0, -0.01]
+    df = spark.createDataFrame([(v,) for v in ratios], "v double")
+    rows = df.select(percent_text(F.col("v")).alias("p"), number_text(F.col("v")).alias("n")).collect()
+    for v, r in zip(ratios, rows):
+        assert r["p"] == f"{round(v * 100, 1)}%", (v, r["p"])
+        assert r["n"] == str(v), (v, r["n"])
