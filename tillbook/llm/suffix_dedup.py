@@ -36,14 +36,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     different texts with one key, a hash decides which is earlier.  Null keys come first; a null text is empty.
     """
     names = [c for c in docs.columns if c != text]
-    whole = docs.select(F.struct(*[docs[f"`{c}`"] for c in names]).alias("row") if names else F.struct(F.lit(0)).alias("row"), *_identity(key, text))
+    row = F.struct(*[docs[f"`{c}`"] for c in names]) if names else F.struct(F.lit(0))
+    whole = docs.select(row.alias("row"), *_identity(key, text))
     runs = repeated_runs(docs.select(*_identity(key, text)), length)
-    passages = whole.drop("row").join(runs, ["doc", "twin"], "left").where("runs is not null")
-    found = _compare(_passages(passages, length), length)
-    settled = runs.select("doc", "twin", F.filter("runs", lambda r: r["seen"]).alias("runs")).select("doc", "twin", F.inline("runs")).select("doc", "twin", "start", "windows")
-    removed = settled.union(found).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("removed"))
-    joined = whole.join(removed, ["doc", "twin"], "left").select("row", F.struct("text", "removed").alias("marked"))
-    cut = derive(joined, "marked", "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: lambda rows: list(zip(*[_cut(r["text"], r["removed"] or [], length) for r in rows], strict=True)) or [[]] * 4)
+    # Both uses of the joined texts read all their columns, so Spark shuffles the texts once.
+    joined = whole.join(runs, ["doc", "twin"], "left")
+    found = _compare(_passages(joined, length), length).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    marked = joined.join(found, ["doc", "twin"], "left").select("row", F.struct("text", "runs", "found").alias("marked"))
+    cut = derive(marked, "marked", "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: lambda rows: list(zip(*[_cut(r, length) for r in rows], strict=True)) or [[]] * 4)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     return cut.select(*[F.col("row")[c].alias(c) for c in names if c not in added], *added)
 
@@ -131,9 +131,10 @@ def _passages(rows: DataFrame, length: int) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                runs, data = [r for r in row["runs"] if not r["seen"]], row["text"].encode()
+            for row in batch.select(["doc", "twin", "text", "runs"]).to_pylist():
+                runs = [r for r in row["runs"] or [] if not r["seen"]]
                 if runs:
+                    data = row["text"].encode()
                     yield pa.RecordBatch.from_pylist(
                         [{"anchor": r["anchor"], "doc": row["doc"], "twin": row["twin"], "start": r["start"], "bytes": data[r["start"] : r["start"] + r["windows"] + length - 1]} for r in runs],
                         schema=pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("twin", pa.int64()), ("start", pa.int32()), ("bytes", pa.binary())]),
@@ -187,9 +188,10 @@ def repeated_windows(passages: list[bytes], length: int = LENGTH) -> tuple[np.nd
     return member, first - joined.starts[member], count
 
 
-def _cut(text: str, removed: list[dict], length: int) -> tuple[bytes, int, int, int]:
+def _cut(marked: dict, length: int) -> tuple[bytes, int, int, int]:
     """The bytes outside all removed windows, with the counts of bytes, removed bytes and removed spans."""
-    data = text.encode()
+    data = marked["text"].encode()
+    removed = [r for r in marked["runs"] or [] if r["seen"]] + (marked["found"] or [])
     kept, at, gone, spans, last = [], 0, 0, 0, -1
     for start, end in sorted((r["start"], r["start"] + r["windows"] + length - 1) for r in removed):
         if start > at or last < 0:
