@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillbook.config import new_workspace
 from tillbook.llm import quality_classifier, quality_rules, simhash_dedup, suffix_dedup
-from tillbook.llm.batches import derive
 from tillbook.llm.queries import pack_texts, quality_model
 
 #: Documents scoring less are dropped; below 0.5, so that a doubtful document stays.
@@ -37,9 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages that an earlier one has; a character that was cut in two goes too."""
-    cut = suffix_dedup.remove_repeats(docs).drop("n_bytes", "n_removed", "n_spans")
-    texts = derive(cut, "kept", "text string", lambda: lambda values: [[v.decode(errors="ignore") for v in values]])
-    return texts.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    cut = suffix_dedup.remove_repeats(docs, whole_characters=True)
+    return cut.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

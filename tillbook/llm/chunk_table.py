@@ -12,7 +12,7 @@ class ChunkTable:
     holds `limit` chunks, which bounds a task's memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 500_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 300_000) -> None:
         self._encode = encode
         self._limit = limit
         self._ids: dict[str, bytes] = {}

@@ -27,13 +27,14 @@ ANCHOR = 32
 SHARD_PASSAGES = 4000
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """The rows with `kept` (binary), `n_bytes`, `n_removed` and `n_spans` in place of their text.
 
     Removed is each UTF-8 byte covered by a string of `length` bytes that also starts earlier: in a text
     with a smaller key, or further ahead in the same text.  Strings are judged on the input and
     never span two texts.  Rows that repeat both key and text are one text and get the same result; among
     different texts with one key, a hash decides which is earlier.  Null keys come first; a null text is empty.
+    With `whole_characters`, what is left of a character that a removed string cuts in two is removed from `kept` too.
     """
     names = [c for c in docs.columns if c != text]
     row = F.struct(*[docs[f"`{c}`"] for c in names]) if names else F.struct(F.lit(0))
@@ -43,7 +44,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     joined = whole.join(runs, ["doc", "twin"], "left")
     found = _compare(_passages(joined, length), length).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
     marked = joined.join(found, ["doc", "twin"], "left").select("row", F.struct("text", "runs", "found").alias("marked"))
-    cut = derive(marked, "marked", "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: lambda rows: list(zip(*[_cut(r, length) for r in rows], strict=True)) or [[]] * 4)
+    cut = derive(marked, "marked", "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", lambda: lambda rows: list(zip(*[_cut(r, length, whole_characters) for r in rows], strict=True)) or [[]] * 4)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     return cut.select(*[F.col("row")[c].alias(c) for c in names if c not in added], *added)
 
@@ -188,7 +189,7 @@ def repeated_windows(passages: list[bytes], length: int = LENGTH) -> tuple[np.nd
     return member, first - joined.starts[member], count
 
 
-def _cut(marked: dict, length: int) -> tuple[bytes, int, int, int]:
+def _cut(marked: dict, length: int, whole_characters: bool) -> tuple[bytes, int, int, int]:
     """The bytes outside all removed windows, with the counts of bytes, removed bytes and removed spans."""
     data = marked["text"].encode()
     removed = [r for r in marked["runs"] or [] if r["seen"]] + (marked["found"] or [])
@@ -199,4 +200,5 @@ def _cut(marked: dict, length: int) -> tuple[bytes, int, int, int]:
             spans += 1
         gone += max(0, end - max(start, at))
         at = last = max(at, end)
-    return b"".join([*kept, data[at:]]), len(data), gone, spans
+    left = b"".join([*kept, data[at:]])
+    return left.decode(errors="ignore").encode() if whole_characters else left, len(data), gone, spans
