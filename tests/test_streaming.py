@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import utc_date
 from tillbook.operators import sales
+from tillbook.plans import jobs
 from tillbook.schemas import DAILY_SUMMARY_COLUMNS
 from tillbook.sources import read_table
 from tillbook.streaming.daily_close import DailyCloseStream
@@ -58,6 +59,7 @@ def test_stream_close_equals_batch_and_survives_a_restart(spark, mid_dir):
     stream = DailyCloseStream(spark, mid_dir, work)
     deliver(parts[0])
     stream.start(stream.feed(incoming)).awaitTermination()
+    stream.close_ready()
     closed_early = stream.summaries().count()
     assert closed_early > 0
     # Restart: a new stream object over the same folders resumes from its checkpoint.
@@ -71,6 +73,39 @@ def test_stream_close_equals_batch_and_survives_a_restart(spark, mid_dir):
     assert rows_of(got) == rows_of(counted_summary(spark, mid_dir))
 
 
+def test_unordered_files_with_a_restart_lose_no_day(spark, mid_dir):
+    work, incoming = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="unordered-")
+    invoices = read_table(spark, mid_dir, "sales_invoices")
+    for half in (0, 1):
+        part = invoices.where(F.pmod(F.xxhash64("name"), F.lit(2)) == half)
+        part.repartition(3, "customer").write.mode("append").parquet(incoming)
+        stream = DailyCloseStream(spark, mid_dir, work)
+        stream.start(stream.feed(incoming)).awaitTermination()
+    stream.close_all()
+    assert rows_of(stream.summaries()) == rows_of(counted_summary(spark, mid_dir))
+    assert stream.missed().count() == 0
+
+
+def test_invoices_of_closed_days_are_reported(spark, small_dir):
+    work, incoming = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="late-")
+    invoices = read_table(spark, small_dir, "sales_invoices").dropDuplicates(["name"])
+    early = F.col("posting_date") < F.lit(dt.date(2024, 1, 1))
+    stream = DailyCloseStream(spark, small_dir, work)
+    for part in (invoices.where(~early), invoices.where(early)):
+        part.write.mode("append").parquet(incoming)
+        stream.start(stream.feed(incoming)).awaitTermination()
+        stream.close_ready()
+    counted = invoices.where(early & (F.col("docstatus") == 1) & (utc_date("creation") <= F.col("posting_date")))
+    assert stream.missed().count() == counted.count() > 0
+
+
+def test_streams_run_on_an_ingested_folder(spark, small_dir):
+    clean = tempfile.mkdtemp(prefix="ingested-")
+    jobs.ingest_sources_job(spark, small_dir, out_dir=clean).collect()
+    assert rows_of(jobs.stream_daily_close_job(spark, clean)) == rows_of(counted_summary(spark, small_dir))
+    assert jobs.stream_low_stock_alerts_job(spark, clean).count() > 0
+
+
 def test_alerts_are_emitted_once_per_invoice(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-alerts-")
     stream = LowStockAlertStream(spark, small_dir, work)
@@ -121,6 +156,7 @@ def test_late_invoices_are_ignored_and_closed_days_stay_closed(spark):
             if f.endswith(".parquet"):
                 os.replace(os.path.join(src, f), os.path.join(incoming, f"{i:03d}-{f}"))
     stream.start(stream.feed(incoming)).awaitTermination()
+    stream.close_ready()
     closed_before_end = {r["date"] for r in stream.summaries().collect()}
     assert closed_before_end == {d1, d2}
     stream.close_all()

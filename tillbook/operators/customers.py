@@ -68,9 +68,18 @@ def customer_totals(customers: DataFrame, invoices: DataFrame) -> DataFrame:
         "outstanding_credit", "last_purchase")
 
 
-def customer_report_rows(customers: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Every enabled customer with totals over all shops (unordered)."""
-    totals = purchase_totals(invoices).withColumnRenamed("customer", "tot_customer")
+def of_company(invoices: DataFrame, company: str | None) -> DataFrame:
+    """The invoices of one company, or all of them without one."""
+    return invoices if company is None else invoices.where(F.col("company") == F.lit(company))
+
+
+def customer_report_rows(customers: DataFrame, invoices: DataFrame,
+                         company: str | None = None) -> DataFrame:
+    """Every enabled customer with totals over all shops or one company (unordered).
+
+    Customers who never bought from that company stay, with zeros.
+    """
+    totals = purchase_totals(of_company(invoices, company)).withColumnRenamed("customer", "tot_customer")
     people = customers.where(~F.col("disabled")).select(
         F.col("name").alias("customer"), F.col("mobile_no").alias("phone"))
     return _with_totals(people, totals).select(
@@ -78,13 +87,13 @@ def customer_report_rows(customers: DataFrame, invoices: DataFrame) -> DataFrame
         "last_purchase", F.lit(REPORT_CURRENCY).alias("currency"))
 
 
-def customer_report(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+def customer_report(customers: DataFrame, invoices: DataFrame, company: str | None = None) -> DataFrame:
     """The customer summary report, biggest buyers first, the whole list."""
-    return customer_report_rows(customers, invoices).orderBy(
+    return customer_report_rows(customers, invoices, company).orderBy(
         F.col("total_purchases").desc(), F.col("customer").asc())
 
 
-def customer_report_total(customers: DataFrame, invoices: DataFrame) -> DataFrame:
+def customer_report_total(customers: DataFrame, invoices: DataFrame, company: str | None = None) -> DataFrame:
     """The report rows plus one closing row totalling the numeric columns.
 
     A rollup over the customer key computes the rows and their total in one
@@ -92,7 +101,7 @@ def customer_report_total(customers: DataFrame, invoices: DataFrame) -> DataFram
     One zero row with no customer name joins the input so that the total
     exists even without enabled customers; its own detail row is dropped.
     """
-    rows = customer_report_rows(customers, invoices)
+    rows = customer_report_rows(customers, invoices, company)
     seed = rows.sparkSession.createDataFrame(
         [(None, None, 0, Decimal(0), Decimal(0), None, REPORT_CURRENCY)], rows.schema)
     rolled = rows.unionByName(seed).rollup("customer").agg(
@@ -133,12 +142,13 @@ def recent_invoices(invoices: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def top_customers(customers: DataFrame, invoices: DataFrame, search: str = "",
-                  limit: int = 100) -> DataFrame:
+                  limit: int = 100, company: str | None = None) -> DataFrame:
     """Biggest buyers among customers whose name contains ``search`` (case ignored).
 
     ``%`` and ``_`` in the search act as wildcards.  Disabled customers count.
+    With ``company``, purchases from other companies don't.
     """
-    totals = purchase_totals(invoices).withColumnRenamed("customer", "tot_customer")
+    totals = purchase_totals(of_company(invoices, company)).withColumnRenamed("customer", "tot_customer")
     people = customers.where(F.col("customer_name").ilike(f"%{search}%")).select(
         F.col("name").alias("customer"), "customer_name", F.col("mobile_no").alias("phone"))
     order = [F.col("total_purchases").desc(), F.col("customer").asc()]

@@ -157,6 +157,14 @@ def missing_master_rows(customers: DataFrame) -> DataFrame:
     return seeds.join(found, ["dimension", "name"], "left_anti")
 
 
+def customer_rows(names: DataFrame) -> DataFrame:
+    """Complete customer rows for seeded customers: name, shown name, group and territory."""
+    seeds = dict(MASTER_SEEDS)
+    return names.select("name", F.col("name").alias("customer_name"),
+                        F.lit(seeds["customer_group"]).alias("customer_group"),
+                        F.lit(seeds["territory"]).alias("territory"))
+
+
 def starter_slots(companies: DataFrame) -> DataFrame:
     """One row per shop and filled starter slot: trimmed name, price, quantity."""
     slots = F.array(*[F.struct(F.lit(k).alias("slot"),

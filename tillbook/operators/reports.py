@@ -19,8 +19,8 @@ from tillbook.operators.snapshots import FINANCIAL_FIELDS, MARKETING_FIELDS, OPE
 SNAPSHOT_FIELDS = {"financial": FINANCIAL_FIELDS, "marketing": MARKETING_FIELDS,
                    "operating": OPERATING_FIELDS}
 DOMAINS = tuple(SNAPSHOT_FIELDS)
-OVERRIDE_SCHEMA = ("struct<financial: map<string,double>, marketing: map<string,double>, "
-                   "operating: map<string,double>>")
+OVERRIDE_SCHEMA = ("struct<financial: map<string,string>, marketing: map<string,string>, "
+                   "operating: map<string,string>>")
 
 # Labels of the KPI domains in the flattened view.
 DOMAIN_LABELS = {"financial": "Financial", "marketing": "Marketing", "operating": "Operations"}
@@ -59,7 +59,8 @@ def with_overrides(snapshots: DataFrame, overrides: DataFrame | None) -> DataFra
     fields present in a domain's object change (an explicit null stays null);
     derived fields are not recomputed, other domains are untouched and unknown
     keys are dropped.  Periods whose text is not valid JSON keep their values
-    and get ``valid`` false.  Overridden structs carry doubles.
+    and get ``valid`` false.  A value that is not a number is left out and named in
+    ``ignored``; the others hold.  Overridden structs carry doubles.
     """
     if overrides is None:
         rows = snapshots.withColumn("overrides", F.lit(None).cast("string"))
@@ -69,13 +70,17 @@ def with_overrides(snapshots: DataFrame, overrides: DataFrame | None) -> DataFra
     valid = override_validity(F.col("overrides"))
     parsed = F.when(valid, F.from_json(F.col("overrides"), OVERRIDE_SCHEMA))
     rows = rows.withColumn("valid", valid).withColumn("_ov", parsed)
-    structs = []
+    structs, ignored = [], []
     for domain, fields in SNAPSHOT_FIELDS.items():
         supplied = F.col("_ov")[domain]
+        not_a_number = {f: supplied[f].isNotNull() & supplied[f].try_cast("double").isNull() for f in fields}
         structs.append(F.struct(*[
-            F.when(F.coalesce(F.map_contains_key(supplied, f), F.lit(False)), supplied[f])
+            F.when(F.coalesce(F.map_contains_key(supplied, f), F.lit(False)) & ~not_a_number[f],
+                   supplied[f].try_cast("double"))
             .otherwise(F.col(domain)[f].cast("double")).alias(f) for f in fields]).alias(domain))
-    return rows.select(*PERIOD_KEYS, *structs, "valid")
+        ignored += [F.when(bad, F.lit(f"{domain}.{f}")) for f, bad in not_a_number.items()]
+    return rows.select(*PERIOD_KEYS, *structs, "valid",
+                       F.array_compact(F.array(*ignored)).alias("ignored"))
 
 
 def apply_overrides(snapshots: DataFrame, overrides: DataFrame | None) -> DataFrame:
@@ -105,17 +110,19 @@ def business_profiles(companies: DataFrame) -> DataFrame:
 def kpi_sets(overridden: DataFrame) -> DataFrame:
     """Per period: the three KPI sets as structs (category -> metric -> text)."""
     return overridden.select(
-        *PERIOD_KEYS, "valid", "financial", "marketing", "operating",
+        *PERIOD_KEYS, "valid", "ignored", "financial", "marketing", "operating",
         *[kpi_set_struct(d, lambda f, d=d: F.col(d)[f]).alias(f"{d}_kpis") for d in LAYOUTS])
 
 
 def health_reports(snapshots: DataFrame, companies: DataFrame,
-                   overrides: DataFrame | None = None, created_at=None) -> DataFrame:
+                   overrides: DataFrame | None = None, created_at=None,
+                   stored: DataFrame | None = None) -> DataFrame:
     """One stored report row per period.
 
     Names follow the series ``PC-<year>-#####``, numbered per year of the
     period start by company and dates; each year's counter is a window over
-    that year's periods only.  A period with invalid overrides is stored with
+    that year's periods only and continues after the largest number in ``stored``.
+    Overrides that are not numbers are named in the error log.  A period with invalid overrides is stored with
     status 'Error', an error log and no KPI sets.
     """
     sets = kpi_sets(with_overrides(snapshots, overrides))
@@ -123,6 +130,11 @@ def health_reports(snapshots: DataFrame, companies: DataFrame,
     year = F.year("from_date")
     counter = F.row_number().over(
         Window.partitionBy(year).orderBy("company", "from_date", "to_date"))
+    if stored is not None:
+        last = stored.groupBy(F.year("from_date").alias("year")).agg(
+            F.max(F.element_at(F.split("name", "-"), -1).cast("int")).alias("last"))
+        rows = rows.join(last, year == F.col("year"), "left")
+        counter = counter + F.coalesce("last", F.lit(0))
     ok = F.col("valid")
     created = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
     return rows.select(
@@ -132,7 +144,8 @@ def health_reports(snapshots: DataFrame, companies: DataFrame,
         F.to_json("profile").alias("profile"),
         *[F.to_json(F.col(d)).alias(f"{d}_snapshot") for d in DOMAINS],
         *[F.when(ok, F.to_json(F.col(f"{d}_kpis"))).alias(f"{d}_kpis") for d in DOMAINS],
-        F.when(~ok, F.lit(INVALID_OVERRIDES)).alias("error_log"),
+        F.when(~ok, F.lit(INVALID_OVERRIDES)).when(F.size("ignored") > 0, F.concat(
+            F.lit("overrides that are not numbers: "), F.array_join("ignored", ", "))).alias("error_log"),
         created.alias("creation"))
 
 

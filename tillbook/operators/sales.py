@@ -68,18 +68,21 @@ def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS,
     """Lines of the given (already distinct) invoices, one row per line name.
 
     Replayed line copies are removed before the join, so the join and every
-    later aggregate see each line once.  When ``heads`` is a narrow selection
-    (one day, a short date range), ``selective`` first keeps only lines whose
+    later aggregate see each line once.  When ``heads`` is a selection of days,
+    ``selective`` first keeps only lines whose
     parent is among them (a semi-join, broadcast by Spark when the selection
     is small), so de-duplication shuffles that selection's lines instead of
-    the whole table.  ``months`` (first and last day of the selection) prunes
+    the whole table.  ``months`` (first and last day of the selection, None where open) prunes
     lines stored by invoice month, as the ingest job lays them out.
     """
     head_cols = [c for c in heads.columns if c != "name"]
     keyed = heads.withColumnRenamed("name", "parent")
     if months is not None and LINE_MONTH in lines.columns:
-        lines = lines.where(F.col(LINE_MONTH).between(F.trunc(F.lit(months[0]), "month"),
-                                                     F.trunc(F.lit(months[1]), "month")))
+        first, last = months
+        if first is not None:
+            lines = lines.where(F.col(LINE_MONTH) >= F.trunc(F.lit(first), "month"))
+        if last is not None:
+            lines = lines.where(F.col(LINE_MONTH) <= F.trunc(F.lit(last), "month"))
     picked = lines.select("name", "parent", *line_columns)
     if selective:
         picked = picked.join(keyed.select("parent"), "parent", "left_semi")
@@ -185,16 +188,6 @@ def daily_new_customers(customers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("new_customers"))
 
 
-# Date ranges up to this many days count as a narrow selection of invoices.
-NARROW_RANGE_DAYS = 31
-
-
-def _narrow(date_from, date_to) -> bool:
-    if date_from is None or date_to is None:
-        return False
-    return (date_to - date_from).days < NARROW_RANGE_DAYS
-
-
 def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFrame,
                   lines: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Daily close figures per trading company and posting day.
@@ -215,7 +208,6 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
         condition)
     trading = companies.where(~F.col("is_group")).select(F.col("name").alias("company"))
     heads = heads.join(trading, "company", "left_semi")
-    narrow = _narrow(date_from, date_to)
 
     totals = heads.groupBy("company", "posting_date").agg(
         F.sum("grand_total").cast(MONEY).alias("total_sales"),
@@ -224,8 +216,8 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
 
     quantities = item_quantities_of(
         attach_lines(heads.select("name", "company", "posting_date"), lines,
-                     ("item_code", "item_name", "qty"), selective=narrow,
-                     months=(date_from, date_to) if narrow else None))
+                     ("item_code", "item_name", "qty"), selective=condition is not None,
+                     months=(date_from, date_to)))
     items = quantities.groupBy("company", "posting_date").agg(
         trunc_to_long(F.sum("quantity")).alias("total_items_sold"), _top_struct())
 

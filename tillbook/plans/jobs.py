@@ -108,14 +108,14 @@ def customer_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_totals(t.customers, t.sales_invoices)
 
 
-def customer_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_report_job(spark: SparkSession, base_dir: str, company: str | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    return customers.customer_report(t.customers, t.sales_invoices)
+    return customers.customer_report(t.customers, t.sales_invoices, company)
 
 
-def customer_report_total_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def customer_report_total_job(spark: SparkSession, base_dir: str, company: str | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    return customers.customer_report_total(t.customers, t.sales_invoices)
+    return customers.customer_report_total(t.customers, t.sales_invoices, company)
 
 
 def recent_invoices_job(spark: SparkSession, base_dir: str, limit: int = 50) -> DataFrame:
@@ -123,9 +123,9 @@ def recent_invoices_job(spark: SparkSession, base_dir: str, limit: int = 50) ->
 
 
 def top_customers_job(spark: SparkSession, base_dir: str, search: str = "be",
-                      limit: int = 100) -> DataFrame:
+                      limit: int = 100, company: str | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
-    return customers.top_customers(t.customers, t.sales_invoices, search, limit)
+    return customers.top_customers(t.customers, t.sales_invoices, search, limit, company)
 
 
 def _months(t: Tables, first=FIRST_MONTH, last=LAST_MONTH) -> DataFrame:
@@ -208,14 +208,18 @@ def kpi_display_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.kpi_display(snapshots.snapshot_structs(t, _months(t)))
 
 
+def _report_store(spark: SparkSession, store: str | None) -> AppendStore:
+    return AppendStore(spark, store or os.path.join(new_workspace(spark, "health-reports"),
+                                                    "health_reports"), ("name",))
+
+
 def health_reports_job(spark: SparkSession, base_dir: str, overrides: DataFrame | None = None,
                        store: str | None = None, created_at=None) -> DataFrame:
     """Build the health report of every company and month and append it to a store."""
     t = _tables(spark, base_dir)
+    target = _report_store(spark, store)
     built = reports.health_reports(snapshots.snapshot_structs(t, _months(t)), t.companies,
-                                   overrides, created_at)
-    target = AppendStore(spark, store or os.path.join(new_workspace(spark, "health-reports"),
-                                                      "health_reports"), ("name",))
+                                   overrides, created_at, target.read())
     return target.append(built)
 
 
@@ -223,9 +227,15 @@ def kpi_long_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.kpi_long(health_reports_job(spark, base_dir))
 
 
-def report_lookup_job(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
-    """Look a stored report up by name; by default the first company's June 2025 report."""
-    stored = health_reports_job(spark, base_dir)
+def report_lookup_job(spark: SparkSession, base_dir: str, name: str | None = None,
+                      store: str | None = None) -> DataFrame:
+    """Look a report up by name; by default the first company's June 2025 report.
+
+    An existing ``store`` is read as it is; reports are built only where there is none.
+    """
+    stored = _report_store(spark, store).read() if store else None
+    if stored is None:
+        stored = health_reports_job(spark, base_dir, store=store)
     if name is None:
         first = (stored.where(F.col("from_date") == F.lit(date(2025, 6, 1)))
                  .orderBy("company").select("name").limit(1).collect())
@@ -331,14 +341,18 @@ def accept_attendance_job(spark: SparkSession, base_dir: str, requests: DataFram
     """Write draft records for accepted requests; refused ones go to a rejects folder."""
     t = _tables(spark, base_dir)
     folder = store or new_workspace(spark, "attendance-requests")
-    decided = workforce.review_attendance_requests(requests, t.employees, t.attendance)
-    AppendStore(spark, os.path.join(folder, "refused_requests"), ("request_id",)).append(
+    target = AppendStore(spark, os.path.join(folder, "attendance"), ("employee", "attendance_date"))
+    marks = t.attendance.select("employee", "attendance_date", "docstatus")
+    stored = target.read()
+    if stored is not None:  # drafts of earlier runs are marks too
+        marks = marks.unionByName(stored.select(*marks.columns))
+    decided = workforce.review_attendance_requests(requests, t.employees, marks)
+    AppendStore(spark, os.path.join(folder, "refused_requests"), ("request_id",)).append_new(
         decided.where(F.col("refusal").isNotNull()))
     drafts = decided.where(F.col("refusal").isNull()).select(
         "employee", "employee_name", "company", "attendance_date", "status",
         F.lit(workforce.DRAFT).cast("int").alias("docstatus"))
-    return AppendStore(spark, os.path.join(folder, "attendance"),
-                       ("employee", "attendance_date")).append_new(drafts)
+    return target.append_new(drafts)
 
 
 # -- setup and invoicing -----------------------------------------------------------------
@@ -384,7 +398,7 @@ def validate_records_job(spark: SparkSession, base_dir: str, store: str | None =
     target = AppendStore(spark, store or os.path.join(new_workspace(spark, "rejects"),
                                                       "rejects"),
                          ("table_name", "record", "rule"))
-    return target.append(found)
+    return target.append_new(found)
 
 
 # -- daily close ---------------------------------------------------------------------
@@ -452,6 +466,8 @@ def _append_master_rows(spark: SparkSession, folder: str, missing: DataFrame) ->
     for dimension, _ in onboarding.MASTER_SEEDS:
         target = _setup_store(spark, folder, f"{dimension}_seeds", ("name",))
         rows = missing.where(F.col("dimension") == F.lit(dimension)).select("name")
+        if dimension == "customer":
+            rows = onboarding.customer_rows(rows)
         written.append(target.append_new(rows).select(F.lit(dimension).alias("dimension"),
                                                       "name"))
     return reduce(DataFrame.unionByName, written)
@@ -482,17 +498,27 @@ def opening_stock_job(spark: SparkSession, base_dir: str, store: str | None = No
         onboarding.opening_stock(t.companies, t.warehouses))
 
 
+def _append_changed_settings(settings: AppendStore, current: DataFrame) -> None:
+    """Append the settings that are new or differ from the last ones stored for their shop."""
+    stored = settings.read()
+    if stored is not None:
+        last = stored.groupBy("company").agg(
+            F.max_by(F.struct(*current.columns), "stored_at").alias("last")).select("last.*")
+        current = current.exceptAll(last)
+    settings.append(current.withColumn("stored_at", F.current_timestamp()))
+
+
 def shop_setup_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Complete setup of every shop and report what each step created for it.
 
-    Settings are stored as a snapshot of this run; templates, master rows,
+    Changed settings are stored again, and a shop's latest row holds; templates, master rows,
     items, prices and stock entries are appended only where missing, so a
     second run into the same store writes nothing new.
     """
     t = _tables(spark, base_dir)
     folder = store or new_workspace(spark, "setup")
-    _setup_store(spark, folder, "shop_settings", ("company",)).append_new(
-        onboarding.normalize_shops(t.companies))
+    _append_changed_settings(_setup_store(spark, folder, "shop_settings", ("company",)),
+                             onboarding.normalize_shops(t.companies))
     templates = _setup_store(spark, folder, "tax_templates", ("title",))
     templates.append_new(onboarding.tax_templates(t.companies, t.accounts))
     _append_master_rows(spark, folder, onboarding.missing_master_rows(t.customers))
@@ -510,7 +536,10 @@ def shop_setup_job(spark: SparkSession, base_dir: str, store: str | None = None)
     stored = templates.read()
     if stored is None:
         stored = onboarding.tax_templates(t.companies, t.accounts).limit(0)
-    stored_templates = stored.select("company", F.col("title").alias("tax_template"))
+    # A shop that changed its tax type has several stored templates; the current one is reported.
+    current = onboarding.tax_templates(t.companies, t.accounts).select("company", "title")
+    stored_templates = stored.select("company", "title").join(
+        current, ["company", "title"], "left_semi").withColumnRenamed("title", "tax_template")
     report = (shop_rows
               .join(stored_templates, "company", "left")
               .join(onboarding.default_warehouses(t.companies, t.warehouses).withColumnRenamed(

@@ -36,7 +36,9 @@ class AppendStore:
         """The stored rows, or None while nothing has been written."""
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def new_rows(self, rows: DataFrame) -> DataFrame:

@@ -1,24 +1,20 @@
 """Continuous daily close from the invoice feed.
 
-The feed delivers invoices in the order they are entered (``creation``).  An
-invoice counts only when it is submitted and entered no later than its posting
-day (UTC); an invoice entered afterwards is ignored with its lines.  Because
-the feed is in entry order, once an invoice entered on day D arrives no
-counted invoice for an earlier day can follow: every day before D is closed.
-
-Each micro-batch (``foreachBatch``):
-
-1. appends its counted invoices to an invoice log, under its batch id and
-   partitioned by posting date (a replayed batch overwrites its own
-   partition, so nothing is doubled; closing a day reads only that day's
-   folders);
-2. records how far days are closed (progress, also under its batch id);
-3. closes the days that became closed in this batch, computing their summary
-   over the log with the batch job's operators and appending them to the
-   daily_summaries store, where a (company, date) already stored is skipped.
-
-A restart resumes from the checkpoint; replayed batches find their days
-already stored and add nothing.
+An invoice counts only when it is submitted and entered no later than its
+posting day (UTC); an invoice entered afterwards is ignored with its lines.
+Files may arrive in any order.
+
+Each micro-batch (``foreachBatch``) appends its counted invoices to an invoice
+log, under its batch id and partitioned by posting date, and records the newest
+entry day.  A replayed batch overwrites its own partition, so nothing is doubled.
+
+Days are closed by ``close_ready``: every day before the newest entry day less
+``allowed_delay`` days.  A run over the available files calls it once the whole
+backlog is logged; a continuous run calls it after each batch, and needs a delay
+as long as files may be late.  Closing computes the summary over the log with the
+batch job's operators and appends it to the daily_summaries store, where a
+(company, date) already stored is skipped.  Invoices that arrive after their day
+was closed are written to ``missed``, so that none is lost silently.
 """
 
 from __future__ import annotations
@@ -41,37 +37,51 @@ LOG_COLUMNS = ("name", "company", "customer", "posting_date", "creation", "docst
                "grand_total", "payment_method")
 
 
+def invoice_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Invoice files as a stream; ``path`` is a file or a folder, partitioned or not."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
+        # Spark takes a plain path for a folder of partitions; a pattern may name one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(table_schema("sales_invoices")).parquet(path)
+
+
 class DailyCloseStream:
-    """Wires the invoice feed to the daily_summaries store under ``work_dir``."""
+    """Wires the invoice feed to the daily_summaries store under ``work_dir``.
+
+    ``allowed_delay`` is the number of days that an invoice file may arrive late.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str, work_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, work_dir: str, allowed_delay: int = 0):
         self.spark = spark
         self.base_dir = base_dir
         self.log_dir = os.path.join(work_dir, "invoice_log")
-        self.progress_dir = os.path.join(work_dir, "close_progress")
+        self.progress_dir = os.path.join(work_dir, "entry_progress")
+        self.closed_dir = os.path.join(work_dir, "closed_days")
+        self.missed_dir = os.path.join(work_dir, "missed_invoices")
+        self.allowed_delay = allowed_delay
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.store = DailySummaryStore(spark, os.path.join(work_dir, "daily_summaries"))
 
     def feed(self, path: str | None = None) -> DataFrame:
         """The invoice feed as a stream of files: a folder of invoice files, or by
-        default the invoice table file of the data folder."""
-        reader = (self.spark.readStream.schema(table_schema("sales_invoices"))
-                  .option("maxFilesPerTrigger", 1))
-        if path is None:
-            reader, path = reader.option("pathGlobFilter", "sales_invoices.parquet"), self.base_dir
-        return reader.parquet(path)
+        default the invoice table of the data folder, be it a file or a folder."""
+        return invoice_stream(self.spark, path or os.path.join(self.base_dir, "sales_invoices.parquet"))
 
     def _read(self, folder: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(folder)
 
-    def _closed_through(self, before_batch: int):
+    def _latest(self, folder: str):
+        """The largest day recorded in a folder, or None while nothing is."""
         try:
-            progress = self._read(self.progress_dir, "closed_through DATE, batch_id BIGINT")
-        except AnalysisException:
+            return self._read(folder, "day DATE").agg(F.max("day")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        row = progress.where(F.col("batch_id") < before_batch).agg(
-            F.max("closed_through").alias("d")).collect()
-        return row[0]["d"] if row else None
+
+    def _record(self, day, folder: str) -> None:
+        self.spark.createDataFrame([(day,)], "day DATE").coalesce(1).write.mode("overwrite").parquet(folder)
 
     def close(self, date_from, date_to) -> DataFrame:
         """Summarise days [date_from, date_to] from the log and append the new ones."""
@@ -92,21 +102,42 @@ class DailyCloseStream:
         ).select(*LOG_COLUMNS)
         (counted.write.mode("overwrite").partitionBy("posting_date")
          .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
-        entered = batch.agg(F.max(utc_date("creation")).alias("d")).collect()[0]["d"]
-        previous = self._closed_through(batch_id)
-        closed = previous
-        if entered is not None:
-            candidate = entered - timedelta(days=1)
-            closed = candidate if previous is None else max(previous, candidate)
-        (self.spark.createDataFrame([(closed,)], "closed_through DATE")
-         .write.mode("overwrite").parquet(os.path.join(self.progress_dir, f"batch_id={batch_id}")))
-        if closed is not None and (previous is None or closed > previous):
-            start = None if previous is None else previous + timedelta(days=1)
-            self.close(start, closed)
+        closed = self._latest(self.closed_dir)
+        if closed is not None:
+            (counted.where(F.col("posting_date") <= F.lit(closed)).write.mode("overwrite")
+             .parquet(os.path.join(self.missed_dir, f"batch_id={batch_id}")))
+        entered = batch.agg(F.max(utc_date("creation"))).first()[0]
+        self._record(entered, os.path.join(self.progress_dir, f"batch_id={batch_id}"))
+
+    def close_ready(self) -> None:
+        """Close every open day before the newest entry day less the allowed delay."""
+        newest, closed = self._latest(self.progress_dir), self._latest(self.closed_dir)
+        if newest is None:
+            return
+        ready = newest - timedelta(days=1 + self.allowed_delay)
+        if closed is None or ready > closed:
+            self.close(None if closed is None else closed + timedelta(days=1), ready)
+            self._record(ready, os.path.join(self.closed_dir, f"through={ready}"))
+
+    def missed(self) -> DataFrame:
+        """Invoices that arrived after their day was closed (a replayed invoice of a closed day is among them)."""
+        schema = "name STRING, company STRING, posting_date DATE, grand_total DECIMAL(18,2)"
+        try:
+            return self._read(self.missed_dir, schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _process_and_close(self, batch: DataFrame, batch_id: int) -> None:
+        self.process_batch(batch, batch_id)
+        self.close_ready()
 
     def start(self, feed: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
+        """Log the feed's invoices.  A run over the available files ends by itself and leaves
+        closing to ``close_ready`` or ``close_all``; a continuous run closes after each batch."""
         writer = ((feed if feed is not None else self.feed()).writeStream
-                  .foreachBatch(self.process_batch)
+                  .foreachBatch(self.process_batch if available_now else self._process_and_close)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
             processingTime="1 minute")
@@ -114,7 +145,7 @@ class DailyCloseStream:
 
     def close_all(self) -> DataFrame:
         """After the feed has ended, close every day still open."""
-        previous = self._closed_through(1 << 62)
+        previous = self._latest(self.closed_dir)
         start = None if previous is None else previous + timedelta(days=1)
         return self.close(start, None)
 

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions import utc_date
 from tillbook.operators.inventory import low_stock_digest
-from tillbook.schemas import table_schema
 from tillbook.sources import read_table
+from tillbook.streaming.daily_close import invoice_stream
 
 ALERT_SCHEMA = (
     "invoice STRING, company STRING, first_items ARRAY<STRUCT<item_code: STRING, "
@@ -39,11 +39,8 @@ class LowStockAlertStream:
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
     def feed(self, path: str | None = None) -> DataFrame:
-        reader = (self.spark.readStream.schema(table_schema("sales_invoices"))
-                  .option("maxFilesPerTrigger", 1))
-        if path is None:
-            reader, path = reader.option("pathGlobFilter", "sales_invoices.parquet"), self.base_dir
-        return reader.parquet(path)
+        """The invoice table of the data folder, or another file or folder of invoices."""
+        return invoice_stream(self.spark, path or os.path.join(self.base_dir, "sales_invoices.parquet"))
 
     def alerts(self) -> DataFrame:
         """All alerts written so far (empty before the first batch)."""
