@@ -64,7 +64,7 @@ def duplicate_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     has a null or non-finite component, has no links and its own key as component.
     """
     shared_dir(vectors.sparkSession)
-    rows = vectors.select(F.col(key).alias("key"), F.when(_usable(F.col(vector)), F.col(vector).cast("array<double>")).alias("v"))
+    rows = vectors.select(F.col(key).alias("key"), F.when(_usable(F.col(vector)), F.col(vector)).alias("v"))
     rows = rows.withColumn("node", F.when(F.col("v").isNotNull(), F.xxhash64("v")))
     distinct = rows.where("v is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("key").alias("first")).checkpoint()
     found = near_vectors(distinct, least)
@@ -93,16 +93,17 @@ def near_vectors(distinct: DataFrame, least: float, recall: float = RECALL) -> D
                 part = batch.filter(pa.array(sizes == size))
                 unit = _unit(part.column("v"), size)
                 shards, positions = lists.place(unit)
-                data = pa.array([row.tobytes() for row in unit], pa.binary())
                 for i in range(lists.count):
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("node"), part.column("copies"), data, pa.array(np.full(len(unit), i, np.int32)), pa.array(np.full(len(unit), size, np.int32)), pa.array(shards[:, i]), pa.array(positions[:, i])],
-                        names=["node", "copies", "v", "list", "size", "shard", "position"],
+                        [part.column("node"), pa.array(np.full(len(unit), i, np.int32)), pa.array(np.full(len(unit), size, np.int32)), pa.array(shards[:, i]), pa.array(positions[:, i])],
+                        names=["node", "list", "size", "shard", "position"],
                     )
 
-    placed = distinct.select("node", "copies", "v").mapInArrow(place, "node bigint, copies bigint, v binary, list int, size int, shard bigint, position double")
+    placed = distinct.select("node", "v").mapInArrow(place, "node bigint, list int, size int, shard bigint, position double")
     parts = split_groups(placed, ["list", "size", "shard"], "node", BLOCK)
-    parts = parts.select(F.xxhash64("list", "size", "shard", "part").alias("part"), "list", "size", "own", "position", "node", "copies", "v")
+    parts = parts.select(F.xxhash64("list", "size", "shard", "part").alias("part"), "list", "size", "own", "position", "node")
+    # The vectors join last, so that only the comparison itself shuffles them once per list.
+    parts = parts.join(distinct.select("node", "copies", "v"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "part"):
@@ -115,7 +116,7 @@ def near_vectors(distinct: DataFrame, least: float, recall: float = RECALL) -> D
 def _compare(rows: pa.Table, lists: Lists, least: float) -> Iterator[pa.RecordBatch]:
     here, size = rows["list"][0].as_py(), rows["size"][0].as_py()
     node, copies, own = (rows[c].to_numpy() for c in ("node", "copies", "own"))
-    unit = np.frombuffer(b"".join(rows["v"].to_pylist()), np.float64).reshape(-1, size)
+    unit = _unit(rows["v"].combine_chunks(), size)
     shards, positions = lists.place(unit)
     open_pairs = ~np.eye(len(node), dtype=bool)
     if (own != own[0]).any():
@@ -143,7 +144,7 @@ def _compare(rows: pa.Table, lists: Lists, least: float) -> Iterator[pa.RecordBa
 
 
 def _unit(vectors: pa.ListArray, size: int) -> np.ndarray:
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
