@@ -67,7 +67,7 @@ def duplicate_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     rows = vectors.select(F.col(key).alias("key"), F.when(_usable(F.col(vector)), F.col(vector)).alias("v"))
     rows = rows.withColumn("node", F.when(F.col("v").isNotNull(), F.xxhash64("v")))
     distinct = rows.where("v is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("key").alias("first")).checkpoint()
-    found = near_vectors(distinct, least)
+    found = near_vectors(distinct, least).checkpoint()  # read for the counts and for the groups
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "node", "root").withColumnRenamed("node", "member")
     named = distinct.select("node", "copies", "first").join(links, "node", "left").join(groups, F.col("node") == F.col("member"), "left")
