@@ -1,5 +1,5 @@
 """Physical plans: no Python UDFs, pushed-down filters, pruned columns, bounded
-per-key work for top-k, and cartesian products only against one-row inputs."""
+per-key work for top-k, and joins without keys only against one-row inputs."""
 
 import re
 
@@ -25,10 +25,36 @@ def test_no_python_udf_in_plan(spark, small_dir, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas", text)
 
 
+def joins_without_keys(plan) -> list:
+    """Logical joins that no equality can drive, so that Spark compares every two rows."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    found = [join for child in children for join in joins_without_keys(child)]
+    if plan.nodeName() == "Join" and "=" not in re.sub("[<>]=", "", plan.condition().toString()):
+        found.append(plan)
+    return found
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_cartesian_products_only_against_one_row_inputs(spark, small_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, small_dir))
-    assert "CartesianProduct" not in text
+def test_joins_without_keys_only_against_one_row_inputs(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    for join in joins_without_keys(plan):
+        rows = [side.maxRows() for side in (join.left(), join.right())]
+        assert any(r.isDefined() and r.get() <= 1 for r in rows), join.toString()
+
+
+def test_ingested_copies_are_read_without_removing_repeats(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "clean")
+    jobs.ingest_sources_job(spark, small_dir, folder)
+    raw, clean = (jobs.sales_lines_job(spark, path) for path in (small_dir, folder))
+    assert "Aggregate" in plan_text(raw)
+    assert "Aggregate" not in plan_text(clean)
+    assert clean.exceptAll(raw).isEmpty() and raw.exceptAll(clean).isEmpty()
+
+
+def test_dashboard_filters_invoices_in_the_scan(spark, small_dir):
+    text = plan_text(jobs.dashboard_job(spark, small_dir))
+    scans = [line for line in text.splitlines() if "FileScan" in line and "sales_invoices.parquet" in line]
+    assert scans and all("posting_date" in line.split("PushedFilters")[1] for line in scans)
 
 
 def test_recent_invoices_limit_rows_per_customer_before_the_shuffle(spark, small_dir):

@@ -61,17 +61,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, empty folder under the shared folder for one run's stored tables."""
     return os.path.join(shared_dir(spark), "tillbook", f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def materialize(df, label: str):
-    """Write ``df`` once as Parquet under a new folder of the shared folder and
-    return a DataFrame reading it back.
-
-    Later plans that use the result several times read the stored copy instead
-    of recomputing it, and its lineage stops here, so a lost executor costs a
-    re-read rather than a recomputation.
-    """
-    spark = df.sparkSession
-    path = os.path.join(new_workspace(spark, label), "data")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -61,6 +61,5 @@ def py_round2(c) -> Column:
 def safe_div(num, den) -> Column:
     """``py_round2(num / den)`` in doubles, or 0.0 when ``den`` is 0 or null."""
     num = F.coalesce(_col(num).cast("double"), F.lit(0.0))
-    den = _col(den).cast("double")
-    return F.when(den.isNull() | (den == F.lit(0.0)), F.lit(0.0)).otherwise(
-        py_round2(F.try_divide(num, den)))
+    # try_divide gives null for both; naming the divisor once keeps nested ratios small.
+    return py_round2(F.coalesce(F.try_divide(num, _col(den).cast("double")), F.lit(0.0)))

@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.periods import PERIOD_KEYS, totals_at_bounds
 from tillbook.operators.sales import MONEY, WALK_IN_CUSTOMER, submitted_invoices
 
 REPORT_CURRENCY = "ETB"
@@ -186,20 +187,15 @@ def customer_growth_of(periods: DataFrame, firsts: DataFrame) -> DataFrame:
     """Buyer counts per period from first-purchase dates.
 
     Distinct counts do not add across days, so buyers are reduced to their
-    first purchase date per company; a period's counts are then sums of daily
-    first-purchase counts, joined by company with a date-range condition.
+    first purchase date per company, and a period's counts are running totals
+    of those dates at its bounds.
     """
-    firsts = firsts.groupBy("company", "first_date").agg(F.count(F.lit(1)).alias("buyers"))
-    p = periods.alias("p")
-    f = firsts.alias("f")
-    joined = p.join(f, (F.col("p.company") == F.col("f.company"))
-                    & (F.col("f.first_date") <= F.col("p.to_date")), "left")
-    counts = joined.groupBy(F.col("p.company").alias("company"), F.col("p.from_date"),
-                            F.col("p.to_date")).agg(
-        F.coalesce(F.sum(F.when(F.col("f.first_date") < F.col("p.from_date"),
-                                F.col("f.buyers"))), F.lit(0)).cast("long")
-        .alias("customers_start"),
-        F.coalesce(F.sum("f.buyers"), F.lit(0)).cast("long").alias("customers_end"))
+    days = firsts.where(F.col("first_date").isNotNull()).groupBy("company", "first_date").agg(
+        F.count(F.lit(1)).alias("buyers"))
+    buyers = totals_at_bounds(periods, days, "first_date", {"buyers": "buyers"})
+    end = F.col("buyers.after")
+    counts = buyers.select(*PERIOD_KEYS, F.least("buyers.before", end).alias("customers_start"),
+                           end.alias("customers_end"))
     return counts.select(
         "company", "from_date", "to_date", "customers_start", "customers_end",
         F.greatest(F.col("customers_end") - F.col("customers_start"), F.lit(0)).cast("long")

@@ -30,10 +30,11 @@ def dashboard(companies: DataFrame, invoices: DataFrame, lines: DataFrame, bins:
     is one global count repeated on every row (joined as a one-row input).
     """
     first, last = _month_bounds(as_of)
-    heads = submitted_invoices(invoices, ("name", "company", "posting_date", "grand_total",
-                                          "outstanding_amount"))
     today = F.col("posting_date") == F.lit(as_of)
     in_month = F.col("posting_date").between(F.lit(first), F.lit(last))
+    heads = submitted_invoices(invoices, ("name", "company", "posting_date", "grand_total",
+                                          "outstanding_amount"),
+                               in_month | (F.col("outstanding_amount") > 0))
     measures = heads.groupBy("company").agg(
         F.sum(F.when(today, F.col("grand_total"))).alias("todays_sales"),
         F.sum(F.when(in_month, F.col("grand_total"))).alias("monthly_sales"),

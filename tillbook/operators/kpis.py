@@ -8,7 +8,7 @@ exact double value, ties to even, and rounded ratios are reused as rounded.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,7 +155,20 @@ def kpi_values(domain: str, get: Getter, days: int = DAYS_IN_YEAR) -> dict[str,
 
 def display_texts(domain: str, get: Getter, days: int = DAYS_IN_YEAR) -> dict[str, Column]:
     """Each metric of a domain as the text shown to users."""
-    values = kpi_values(domain, get, days)
+    return texts_of(domain, kpi_values(domain, get, days))
+
+
+def with_kpi_values(rows: DataFrame, days: int = DAYS_IN_YEAR) -> DataFrame:
+    """The rows plus a column for every value of the three KPI sets.
+
+    Texts built from these columns don't repeat the calculation of a ratio.
+    """
+    return rows.select("*", *[value.alias(name) for domain in LAYOUTS
+                              for name, value in kpi_values(domain, lambda f, d=domain: F.col(d)[f], days).items()])
+
+
+def texts_of(domain: str, values: Mapping[str, Column]) -> dict[str, Column]:
+    """The display text of each metric of a domain from its value."""
     texts = {}
     for metric in metrics(domain):
         v = values[metric]
@@ -172,9 +185,15 @@ def display_texts(domain: str, get: Getter, days: int = DAYS_IN_YEAR) -> dict[st
     return texts
 
 
-def kpi_set_struct(domain: str, get: Getter, days: int = DAYS_IN_YEAR) -> Column:
+def value_columns(domain: str) -> dict[str, Column]:
+    """The columns that ``with_kpi_values`` added for a domain."""
+    guards = [f"_{m}_guard" for m in metrics(domain) if m in MONEY_METRICS]
+    return {name: F.col(name) for name in metrics(domain) + guards}
+
+
+def kpi_set_struct(domain: str) -> Column:
     """A domain's KPI set: struct of category -> struct of metric -> display text."""
-    texts = display_texts(domain, get, days)
+    texts = texts_of(domain, value_columns(domain))
     return F.struct(*[F.struct(*[texts[m].alias(m) for m in names]).alias(category)
                       for category, names in LAYOUTS[domain]])
 
@@ -213,6 +232,6 @@ def kpi_display(snapshots: DataFrame, days: int = DAYS_IN_YEAR) -> DataFrame:
     """
     texts = {}
     for domain in LAYOUTS:
-        texts.update(display_texts(domain, lambda f, d=domain: F.col(d)[f], days))
-    wide = snapshots.select(*PERIOD_KEYS, *[t.alias(m) for m, t in texts.items()])
+        texts.update(texts_of(domain, value_columns(domain)))
+    wide = with_kpi_values(snapshots, days).select(*PERIOD_KEYS, *[t.alias(m) for m, t in texts.items()])
     return wide.unpivot(list(PERIOD_KEYS), list(texts), "metric", "display")

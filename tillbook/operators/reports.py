@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.kpis import LAYOUTS, kpi_set_struct
+from tillbook.operators.kpis import LAYOUTS, kpi_set_struct, with_kpi_values
 from tillbook.operators.onboarding import normalize_shops
 from tillbook.operators.periods import PERIOD_KEYS
 from tillbook.operators.snapshots import FINANCIAL_FIELDS, MARKETING_FIELDS, OPERATING_FIELDS
@@ -109,9 +109,9 @@ def business_profiles(companies: DataFrame) -> DataFrame:
 
 def kpi_sets(overridden: DataFrame) -> DataFrame:
     """Per period: the three KPI sets as structs (category -> metric -> text)."""
-    return overridden.select(
+    return with_kpi_values(overridden).select(
         *PERIOD_KEYS, "valid", "ignored", "financial", "marketing", "operating",
-        *[kpi_set_struct(d, lambda f, d=d: F.col(d)[f]).alias(f"{d}_kpis") for d in LAYOUTS])
+        *[kpi_set_struct(d).alias(f"{d}_kpis") for d in LAYOUTS])
 
 
 def health_reports(snapshots: DataFrame, companies: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import trunc_to_long, utc_date
-from tillbook.schemas import LINE_MONTH
+from tillbook.schemas import LINE_MONTH, UNIQUE
 
 WALK_IN_CUSTOMER = "Walk-in Customer"
 
@@ -59,8 +59,9 @@ def distinct_copies(rows: DataFrame) -> DataFrame:
     aggregate with a map-side pass: every task collapses the copies it reads
     before the shuffle, so even a group of copies holding a large share of all
     rows sends one row per task instead of landing on a single reducer.
+    Tables marked as free of repeats (ingested copies) pass without that shuffle.
     """
-    return rows.distinct()
+    return rows if rows.schema["name"].metadata.get(UNIQUE) else rows.distinct()
 
 
 def attach_lines(heads: DataFrame, lines: DataFrame, line_columns=LINE_COLUMNS,

@@ -12,13 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.config import materialize
 from tillbook.operators.customers import customer_growth_of, first_purchases_of
 from tillbook.operators.inventory import stock_valuation
 from tillbook.operators.ledger import (
     CASH_ACCOUNT_TYPES, NON_OPERATING_EXPENSE_TYPES, ledger_postings, payables, period_cogs_of,
 )
-from tillbook.operators.periods import PERIOD_KEYS
+from tillbook.operators.periods import PERIOD_KEYS, sum_over_periods
 from tillbook.operators.sales import submitted_invoices
 from tillbook.operators.workforce import headcount
 
@@ -32,11 +31,6 @@ HEAD_COLUMNS = ("name", "company", "customer", "posting_date", "net_total",
                 "outstanding_amount")
 
 
-def sales_days(invoices: DataFrame) -> DataFrame:
-    """Submitted invoices per company and day: net revenue, orders, positive outstanding."""
-    return sales_days_of(submitted_invoices(invoices, HEAD_COLUMNS))
-
-
 def sales_days_of(heads: DataFrame) -> DataFrame:
     """Per company and day from distinct submitted invoice headers."""
     owed = F.col("outstanding_amount")
@@ -57,62 +51,33 @@ def ledger_days(gl_entries: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum(F.when(is_cash, F.col("amount"))).alias("cash"))
 
 
-def period_and_balance_sums(periods: DataFrame, daily: DataFrame, in_period: dict,
-                            all_days: dict) -> DataFrame:
-    """Sums over each period's days and over all days of its company, in one pass.
-
-    Each period meets every day row of its company (at most companies x periods
-    x days rows, independent of the fact volume); ``in_period`` columns sum the
-    days between the period's bounds, ``all_days`` columns sum every day
-    (balances that ignore the period).
-    """
-    p = periods.select(*PERIOD_KEYS).alias("p")
-    d = daily.alias("d")
-    joined = p.join(d, F.col("p.company") == F.col("d.company"), "left")
-    inside = F.col("d.posting_date").between(F.col("p.from_date"), F.col("p.to_date"))
-    aggs = ([F.sum(F.when(inside, F.col(f"d.{src}"))).alias(out) for out, src in in_period.items()]
-            + [F.sum(F.col(f"d.{src}")).alias(out) for out, src in all_days.items()])
-    return joined.groupBy(F.col("p.company").alias("company"), F.col("p.from_date"),
-                          F.col("p.to_date")).agg(*aggs)
-
-
 def period_measures(tables, periods: DataFrame, include=ALL_MEASURES) -> DataFrame:
     """Raw measures of each period: only those named in ``include`` are computed.
 
-    Invoice headers are de-duplicated once for revenue, orders, receivables,
-    cost of goods and buyer counts, and the ledger is read once for operating
-    expenses and cash; payables, staff and stock value come from their own
-    tables.
+    Revenue, orders, receivables, cost of goods and buyer counts come from the
+    invoice headers, operating expenses and cash from the ledger, and payables,
+    staff and stock value from their own tables.
     """
     keys = list(PERIOD_KEYS)
     out = periods.select(*keys)
-    heads = None
-    uses = sum(m in include for m in ("revenue", "cogs", "growth")) + (
-        "receivables" in include and "revenue" not in include)
-    if uses:
-        heads = submitted_invoices(tables.sales_invoices, HEAD_COLUMNS)
-        if uses > 1:
-            # De-duplicate the headers once and store them in the shared
-            # folder; every measure below reads that copy instead of scanning
-            # and shuffling the invoice table again.
-            heads = materialize(heads, "invoice-heads")
+    heads = submitted_invoices(tables.sales_invoices, HEAD_COLUMNS)
     in_period, all_days = {}, {}
     if "revenue" in include:
         in_period.update(revenue="revenue", order_count="orders")
     if "receivables" in include:
         all_days.update(accounts_receivable="receivable")
     if in_period or all_days:
-        out = out.join(period_and_balance_sums(periods, sales_days_of(heads),
-                                               in_period, all_days), keys, "left")
+        out = out.join(sum_over_periods(periods, sales_days_of(heads), "posting_date",
+                                        in_period, all_days), keys, "left")
     in_period, all_days = {}, {}
     if "opex" in include:
         in_period.update(operating_expenses="opex")
     if "cash" in include:
         all_days.update(cash_equivalents="cash")
     if in_period or all_days:
-        out = out.join(period_and_balance_sums(
-            periods, ledger_days(tables.gl_entries, tables.accounts), in_period, all_days),
-            keys, "left")
+        out = out.join(sum_over_periods(
+            periods, ledger_days(tables.gl_entries, tables.accounts), "posting_date",
+            in_period, all_days), keys, "left")
     if "cogs" in include:
         out = out.join(period_cogs_of(periods, heads, tables.sales_invoice_items), keys, "left")
     if "growth" in include:

@@ -74,6 +74,9 @@ LINE_MONTH = "invoice_month"
 # Tables whose feed may replay rows: rows sharing a name are identical copies.
 REPLAYED_TABLES = ("sales_invoices", "sales_invoice_items")
 
+# Metadata of a table's name column that says that no row is repeated.
+UNIQUE = "unique"
+
 
 def table_schema(name: str) -> str:
     """The declared schema of an operational table, as a DDL string."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import TABLES, table_schema
+from tillbook.schemas import LINE_MONTH, REPLAYED_TABLES, TABLES, UNIQUE, table_schema
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -84,6 +85,9 @@ class Tables:
     Attribute access (``tables.sales_invoices``) returns the typed DataFrame.
     A mapping of replacement DataFrames can be passed for tests or for tables
     that come from elsewhere (a JDBC read, a cleaned copy).
+
+    The invoice tables of an ingested folder have no repeated rows.  Their name
+    columns say so, and operators then skip the removal of repeats.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str | None = None,
@@ -98,8 +102,20 @@ class Tables:
         if name not in self._frames:
             if self.base_dir is None:
                 raise KeyError(f"table {name} was not supplied")
-            self._frames[name] = read_table(self.spark, self.base_dir, name)
+            df = read_table(self.spark, self.base_dir, name)
+            if name in REPLAYED_TABLES and self._is_ingested():
+                df = df.withMetadata("name", {UNIQUE: True})
+            self._frames[name] = df
         return self._frames[name]
 
+    def _is_ingested(self) -> bool:
+        """Whether the ingest job wrote the folder: only its copy keeps lines by invoice month."""
+        try:
+            return LINE_MONTH in read_table(self.spark, self.base_dir, "sales_invoice_items").columns
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
