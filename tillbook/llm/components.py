@@ -5,31 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.config import shared_dir
+from tillbook.config import new_workspace
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once, written to the shared folder and read back from there.
+
+    This cuts lineage, so a lost executor costs a re-read, and Spark knows the table's real size
+    when it plans what follows.
+    """
+    path = new_workspace(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """`node, component` for every node of the undirected links: the smallest node it reaches.
 
-    Alternates two steps until nothing changes: larger neighbours move to each node's
-    smallest neighbour, then smaller ones do.  Each round keeps at most one row per link
-    and is written to the shared checkpoint folder, so lineage stays short and a lost
-    executor costs a re-read.  Nulls and self-links are ignored.
+    Alternates two steps until every link leads straight to a component's smallest node: larger
+    neighbours move to each node's smallest neighbour, then smaller ones do.  Each step keeps at
+    most one row per link and is stored.  Nulls and self-links are ignored.
     """
-    shared_dir(links.sparkSession)
     links = links.select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    links, before = links.distinct().checkpoint(), None
-    while (now := _fingerprint(links)) != before:
-        before = now
+    links = stored(links.distinct(), "links")
+    while not _only_stars(links):
         both = links.select(F.col("hi").alias("n"), F.col("lo").alias("m")).union(links.select(F.col("lo").alias("n"), F.col("hi").alias("m")))
-        large = _to_smallest(both).where("m > n").select(F.col("m").alias("hi"), F.col("least").alias("lo"))
-        small = large.select(F.col("hi").alias("n"), F.col("lo").alias("m")).distinct()
+        small = stored(_to_smallest(both).where("m > n").select(F.col("m").alias("n"), F.col("least").alias("m")), "links")
         moved = _to_smallest(small)
-        links = (
-            moved.where("m != least").select(F.col("m").alias("hi"), F.col("least").alias("lo"))
-            .union(moved.select(F.col("n").alias("hi"), F.col("least").alias("lo")))
-            .distinct().checkpoint()
-        )
+        links = moved.where("m != least").select(F.col("m").alias("hi"), F.col("least").alias("lo")).union(moved.select(F.col("n").alias("hi"), F.col("least").alias("lo")))
+        links = stored(links.distinct(), "links")
     roots = links.select(F.col("lo").alias("node")).distinct()
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots.select("node", F.col("node").alias("component")))
 
@@ -57,5 +61,9 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.join(least, "n")
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.expr("sum(cast(xxhash64(hi, lo) as decimal(38,0)))")).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node either has one smaller neighbour or only larger ones."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+    ends = ends.union(links.select("lo", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counts.where("smaller + larger > 1 and smaller > 0").count() == 0

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.config import shared_dir
 from tillbook.llm.batches import whole_groups
-from tillbook.llm.components import connected_components, split_groups
+from tillbook.llm.components import connected_components, split_groups, stored
 
 RECALL = 0.999
 #: Collisions that a pair needs before it is verified.
@@ -63,11 +62,11 @@ def duplicate_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     they occur.  Vectors of different lengths never link.  A vector that is null, empty or zero, or
     has a null or non-finite component, has no links and its own key as component.
     """
-    shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(key).alias("key"), F.when(_usable(F.col(vector)), F.col(vector)).alias("v"))
     rows = rows.withColumn("node", F.when(F.col("v").isNotNull(), F.xxhash64("v")))
-    distinct = rows.where("v is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("key").alias("first")).checkpoint()
-    found = near_vectors(distinct, least).checkpoint()  # read for the counts and for the groups
+    distinct = rows.where("v is not null").groupBy("node").agg(F.first("v").alias("v"), F.count("*").alias("copies"), F.min("key").alias("first"))
+    distinct = stored(distinct, "vectors")
+    found = stored(near_vectors(distinct, least), "near-vectors")  # read for the counts and for the groups
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "node", "root").withColumnRenamed("node", "member")
     named = distinct.select("node", "copies", "first").join(links, "node", "left").join(groups, F.col("node") == F.col("member"), "left")

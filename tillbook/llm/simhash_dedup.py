@@ -18,9 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.config import shared_dir
 from tillbook.llm.batches import derive
-from tillbook.llm.components import connected_components, split_groups
+from tillbook.llm.components import connected_components, split_groups, stored
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -45,8 +44,7 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     but never name it, so a group of only null keys has a null component.
     """
     marked = fingerprints(docs.select(key, text), text, shingle).select(F.col(key).alias("key"), "fingerprint")
-    shared_dir(docs.sparkSession)
-    marked = marked.checkpoint()  # texts are hashed once; later steps read this narrow table
+    marked = stored(marked, "fingerprints")  # texts are hashed once; later steps read this narrow table
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("first"))
     groups = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
     named = distinct.join(groups, distinct.fingerprint == groups.node, "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))

@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.config import shared_dir
 from tillbook.llm.batches import SLICE, derive, whole_groups
+from tillbook.llm.components import stored
 from tillbook.llm.suffix_array import JoinedStrings
 
 LENGTH = 100
@@ -55,13 +55,12 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     A run is `seen` if the same bytes stand at an earlier place as a whole.  Equal passages within a
     batch are settled before the shuffle, so a passage that fills the corpus sends one row per batch.
     """
-    shared_dir(texts.sparkSession)
     marks = texts.mapInArrow(lambda batches: _marks(batches, length), "anchor bigint, passage bigint, doc bigint, twin bigint, start int, windows int, inner boolean, seen boolean")
     same = Window.partitionBy("anchor", "passage").orderBy("doc", "twin", "start")
     near = Window.partitionBy("anchor")
     ranked = marks.withColumn("place", F.rank().over(same)).withColumn("varies", F.min("passage").over(near) != F.max("passage").over(near))
     ranked = ranked.withColumn("seen", F.col("seen") | (F.col("place") > 1)).where("seen or varies or inner")
-    return ranked.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "windows", "anchor", "seen")).alias("runs")).checkpoint()
+    return stored(ranked.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "windows", "anchor", "seen")).alias("runs")), "repeated-runs")
 
 
 def _identity(key: str, text: str) -> list:
