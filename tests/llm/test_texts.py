@@ -113,6 +113,24 @@ def test_main_text_of_a_page(spark):
     assert found[1] == "A & B\nFirst part of it.\nShort." and found[2] == found[3] == ""
 
 
+PARAGRAPH = "It was the house of the old man that we saw from the road in the morning, and he was in it with all of us."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<form><nav><a>Home</a></nav><article><h1>Top</h1><p>{}</p><p>End.</p></article><div id=comments><article><p>{} {}</article></div></form>",
+        "<form><nav><a>Home</a></nav><h1>Top</h1><p>{}</p><p>End.</p><footer>By us</footer></form>",
+        "<div class='page with-sidebar'><h1>Top</h1><p>{}</p><p>End.</p></div>",
+        "<div class='sticky-header'><article><header class=entry-header><h1>Top</h1></header><p>{}</p><p>End.</p></article></div>",
+        "<nav><a>Home</a></nav><h1>Top</h1><p>{}</p><p>End.</p><footer>By us</footer>",
+        "<div class=sidebar><main><h1>Top</h1><p>{}</p><p>End.</p></main></div><aside><article>More</article></aside>",
+    ],
+)
+def test_main_text_inside_layout_elements(page):
+    assert html_extraction.main_text(page.replace("{}", PARAGRAPH)) == f"Top\n{PARAGRAPH}\nEnd."
+
+
 def test_licence_notices(spark):
     texts = ["Some text.\nLicensed under the Apache License, version 2.0\nMore.", "the licence of the house", None, "Copyright 2020 A\nReleased under the MIT license"]
     found = {r.doc_id: [m.license for m in r.licenses] for r in license_scan.scan(rows(spark, texts)).collect()}

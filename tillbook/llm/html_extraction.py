@@ -1,14 +1,16 @@
 """Main text of web pages by two passes of rules over their text blocks.
 
 The first pass decides each block by the density of stop words, its length and the density of
-links, within what the page's own elements say about it.  The second pass gives blocks that are
-too short to decide the class of their nearest decided neighbours.
+links, within what the page's own elements say about it.  The second pass takes blocks that are
+too short to decide for main text where their nearest decided neighbour on either side is.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -22,10 +24,16 @@ MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)
 RAW = {"script", "style", "template", "noscript", "iframe", "object", "svg", "math", "textarea", "title", "canvas", "audio", "video"}
 #: Elements around the main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "head", "fieldset"}
-#: Words in class, id or role that name such a part of a page.
+#: Whole names in class, id or role of such a part of a page, or their start; names of a state, such as menu-open, tell nothing.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"(?!(?:article|entry|page|post)-header)(?!.*-(?:active|closed?|disabled|enabled|fixed|free|hidden|off|on|open|opened|sticky|visible)$)"
+    r"(?:(?:article|bottom|entry|global|google|left|main|mobile|page|post|primary|right|secondary|site|top)-)*"
+    r"(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|masthead|menu|modal"
+    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|reply|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)(?:-.*)?")
+#: Parts whose articles are other texts than the page's own.
+OTHER_TEXTS = {"comment", "comments", "disqus", "related", "replies", "reply"}
+#: Parts that may be around a whole page: the form of a server page, or an element whose class names its layout.
+AROUND_PAGES = {"form", "footer", "header", "menu", "nav", "navbar", "sidebar", "toolbar", "widget"}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 MAIN = {"article", "main"}
 #: Elements that run on within a block; every other element starts a new one.
@@ -39,12 +47,28 @@ FEW_STOP_WORDS, MANY_STOP_WORDS = 0.1, 0.2
 STOP = frozenset(STOP_WORDS)
 
 
+@dataclass
+class Part:
+    """An element that seems to be beside the main text, with the characters outside links in it."""
+
+    kind: str
+    named: bool
+    outer: Part | None
+    inner: list[Part] = field(default_factory=list)
+    own: int = 0
+    held: int = 0
+    in_articles: int = 0
+    around: bool = False  # around the main text rather than beside it
+
+
 @dataclass
 class Block:
-    """Text between two block boundaries."""
+    """Text between two block boundaries, in its innermost part; `article` if an article in that part has it."""
 
-    aside: bool
+    part: Part | None
     main: bool
+    article: bool
+    aside: bool = False
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -79,17 +103,17 @@ def main_text(html: str | None) -> str:
 
 
 def _inherited(i: int, blocks: list[Block], decided: list[bool | None]) -> bool:
-    """The class of the nearest decided neighbours; inside an article, those beyond it don't count."""
+    """True next to main text, such as a headline after the menu or a last line before the footer, and in an article."""
     if blocks[i].main:
         return True
     before = next((d for d in reversed(decided[:i]) if d is not None), False)
     after = next((d for d in decided[i + 1 :] if d is not None), False)
-    return before and after
+    return before or after
 
 
 def _blocks(html: str) -> list[Block]:
-    blocks = [Block(False, False)]
-    open_tags: list[tuple[str, bool, bool]] = []  # name, whether it is beside the main text, whether it is the main text
+    blocks, parts = [Block(None, False, False)], []
+    open_tags: list[tuple[str, Part | None, bool, bool]] = []  # name, and what a block in it has
     at, in_link = 0, 0
     while at < len(html):
         tag = MARKUP.search(html, at)
@@ -119,10 +143,70 @@ def _blocks(html: str) -> list[Block]:
         elif name not in VOID:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()  # a paragraph ends where the next one starts
-            names = " ".join(x for m in NAMES.findall(tag[3]) for x in m)
-            open_tags.append((name, (name in ASIDE and not (name == "header" and any(t[2] for t in open_tags))) or bool(ASIDE_NAMES.search(names)) and name not in ("html", "body", *MAIN), name in MAIN))
+            _, part, main, article = open_tags[-1] if open_tags else ("", None, False, False)
+            kind, named = _aside_kind(name, " ".join(x for m in NAMES.findall(tag[3]) for x in m), main)
+            if kind:
+                part, article = Part(kind, named, part), False
+                parts.append(part)
+            open_tags.append((name, part, main or name in MAIN, article or name in MAIN))
             in_link = 0
-        blocks.append(Block(any(t[1] for t in open_tags), any(t[2] for t in open_tags)))
+        blocks.append(Block(*(open_tags[-1][1:] if open_tags else (None, False, False))))
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [b for b in blocks if b.text]
+    blocks = [b for b in blocks if b.text]
+    _find_parts_around(blocks, parts)
+    return blocks
+
+
+@lru_cache(10_000)
+def _aside_kind(element: str, names: str, in_main: bool) -> tuple[str, bool]:
+    """What part beside the main text an element is, or an empty string, and whether its names say so."""
+    if element in ("html", "body", *MAIN):
+        return "", False
+    for name in re.sub("_+", "-", names.lower()).split():
+        found = ASIDE_NAMES.fullmatch(name)
+        if found and not (in_main and found[1] == "header"):
+            return found[1], True
+    return (element if element in ASIDE and not (in_main and element == "header") else ""), False
+
+
+def _find_parts_around(blocks: list[Block], parts: list[Part]) -> None:
+    """Tells parts around the main text from those beside it, and marks the blocks in the latter.
+
+    A part is around the main text if its articles have more text than the page has outside of parts, or
+    if it is a form or a named layout with most of the page's text.  Larger parts are judged first, and what
+    they have then counts as outside.
+    """
+    outside = 0
+    for block in blocks:
+        size = max(0, len(block.text) - block.linked)
+        if block.part is None:
+            outside += size
+        else:
+            block.part.own += size
+            block.part.held += size
+            block.part.in_articles += size if block.article else 0
+    for part in reversed(parts):  # inner parts come after outer ones
+        if part.outer:
+            part.outer.inner.append(part)
+            part.outer.held += part.held
+            part.outer.in_articles += 0 if part.kind in OTHER_TEXTS else part.in_articles
+    top = [p for p in parts if not p.outer]
+    total = outside + sum(p.held for p in top)
+    waiting = [(-p.held, i, p) for i, p in enumerate(top)]
+    heapq.heapify(waiting)
+    count, found = len(waiting), set()
+    while waiting:
+        _, _, part = heapq.heappop(waiting)
+        layout = part.kind in AROUND_PAGES and (part.named or part.kind == "form") and 2 * part.held > total
+        articles = part.in_articles > outside or (part.in_articles and (part.kind, part.outer and id(part.outer)) in found)
+        if part.kind in OTHER_TEXTS or not (layout or articles):
+            continue
+        part.around = True
+        found.add((part.kind, part.outer and id(part.outer)))
+        outside += part.own
+        for inner in part.inner:
+            count += 1
+            heapq.heappush(waiting, (-inner.held, count, inner))
+    for block in blocks:
+        block.aside = block.part is not None and not block.part.around
