@@ -165,3 +165,31 @@ def test_late_invoices_are_ignored_and_closed_days_stay_closed(spark):
     assert float(rows[d1]["total_sales"]) == 100.0 and rows[d1]["total_invoices"] == 1
     assert rows[d1]["total_items_sold"] == 2
     assert float(rows[d2]["total_sales"]) == 10.0 and rows[d2]["top_selling_item"] == "Item Y"
+
+
+def test_invoices_after_the_last_close_are_summarised_or_reported(spark):
+    from tests.builders import company, invoice, table
+    base = tempfile.mkdtemp(prefix="feed-goes-on-")
+    d1, d2, d3 = dt.date(2025, 7, 1), dt.date(2025, 7, 2), dt.date(2025, 7, 3)
+    for name, rows in (("companies", [company("S", "S"), company("T", "T")]), ("customers", []),
+                       ("sales_invoice_items", [])):
+        table(spark, name, rows).write.parquet(os.path.join(base, f"{name}.parquet"))
+    feed, work = os.path.join(base, "sales_invoices.parquet"), os.path.join(base, "work")
+    for rows in ([invoice("A", "S", 100, day=d1)],
+                 [invoice("B", "S", 5, day=d1), invoice("C", "T", 7, day=d1), invoice("D", "S", 9, day=d2)]):
+        table(spark, "sales_invoices", rows).write.mode("append").parquet(feed)
+        stream = DailyCloseStream(spark, base, work)
+        stream.start().awaitTermination()
+        stream.close_all()
+    assert [r["name"] for r in stream.missed().collect()] == ["B"]
+    assert {(r["company"], r["date"], int(r["total_sales"])) for r in stream.summaries().collect()} == {
+        ("S", d1, 100), ("T", d1, 7), ("S", d2, 9)}
+
+    # The job leaves the newest day open where a later run goes on with its folder.
+    work = os.path.join(base, "job")
+    assert {r["date"] for r in jobs.stream_daily_close_job(spark, base, work).collect()} == {d1}
+    table(spark, "sales_invoices", [invoice("E", "S", 1, day=d2), invoice("F", "S", 1, day=d3)]).write.mode("append").parquet(feed)
+    sums = {(r["company"], r["date"]): int(r["total_sales"]) for r in jobs.stream_daily_close_job(spark, base, work).collect()}
+    assert sums == {("S", d1): 105, ("T", d1): 7, ("S", d2): 10}
+    assert DailyCloseStream(spark, base, work).missed().count() == 0
+    assert jobs.stream_daily_close_job(spark, base).where(F.col("date") == d3).count() == 1

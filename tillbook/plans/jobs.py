@@ -22,7 +22,7 @@ from tillbook.operators import (
     reports, sales, snapshots, workforce,
 )
 from tillbook.plans.stores import AppendStore, DailySummaryStore
-from tillbook.schemas import DAILY_SUMMARY_COLUMNS
+from tillbook.schemas import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_DDL
 from tillbook.sources import Tables, ingest_sources
 from tillbook.streaming.daily_close import DailyCloseStream
 from tillbook.streaming.low_stock_alerts import LowStockAlertStream
@@ -563,12 +563,21 @@ def ingest_sources_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 def stream_daily_close_job(spark: SparkSession, base_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Run the invoice feed through the continuous close until it is drained,
-    close the days still open, and return the stored summaries."""
+    close days, and return the stored summaries.
+
+    With a ``work_dir`` a later run goes on from there, so days stay open until an
+    invoice entered on a later day arrives.  Without one, every day is closed."""
     stream = DailyCloseStream(spark, base_dir, work_dir or new_workspace(spark, "stream-close"))
     query = stream.start()
     query.awaitTermination()
-    stream.close_all()
-    return stream.summaries().select(*DAILY_SUMMARY_COLUMNS)
+    if work_dir:
+        stream.close_ready()
+    else:
+        stream.close_all()
+    stored = stream.summaries()
+    if stored is None:  # no day is over yet
+        return spark.createDataFrame([], DAILY_SUMMARY_DDL)
+    return stored.select(*DAILY_SUMMARY_COLUMNS)
 
 
 def stream_low_stock_alerts_job(spark: SparkSession, base_dir: str,

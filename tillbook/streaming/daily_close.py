@@ -14,7 +14,8 @@ backlog is logged; a continuous run calls it after each batch, and needs a delay
 as long as files may be late.  Closing computes the summary over the log with the
 batch job's operators and appends it to the daily_summaries store, where a
 (company, date) already stored is skipped.  Invoices that arrive after their day
-was closed are written to ``missed``, so that none is lost silently.
+was closed or their (company, date) was stored are written to ``missed``, so that
+none is lost silently.
 """
 
 from __future__ import annotations
@@ -102,13 +103,28 @@ class DailyCloseStream:
         ).select(*LOG_COLUMNS)
         (counted.write.mode("overwrite").partitionBy("posting_date")
          .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
-        closed = self._latest(self.closed_dir)
-        if closed is not None:
-            (counted.where(F.col("posting_date") <= F.lit(closed)).write.mode("overwrite")
-             .parquet(os.path.join(self.missed_dir, f"batch_id={batch_id}")))
+        late = self._too_late(counted)
+        if late is not None:
+            late.write.mode("overwrite").parquet(os.path.join(self.missed_dir, f"batch_id={batch_id}"))
         entered = batch.agg(F.max(utc_date("creation"))).first()[0]
         self._record(entered, os.path.join(self.progress_dir, f"batch_id={batch_id}"))
 
+    def _too_late(self, counted: DataFrame) -> DataFrame | None:
+        """The invoices that no later close will count, or None while nothing is closed.
+
+        ``close_all`` stores days after the last one recorded as closed, a post-dated one perhaps, so
+        there each company's stored days decide and other companies can still be summarised.
+        """
+        closed, stored = self._latest(self.closed_dir), self.store.read()
+        if closed is None and stored is None:
+            return None
+        late = F.lit(False) if closed is None else F.col("posting_date") <= F.lit(closed)
+        if stored is None:
+            return counted.where(late)
+        days = stored if closed is None else stored.where(F.col("date") > F.lit(closed))
+        days = days.select("company", F.col("date").alias("posting_date"), F.lit(True).alias("is_stored")).distinct()
+        return counted.join(days, ["company", "posting_date"], "left").where(late | F.col("is_stored")).select(*counted.columns)
+
     def close_ready(self) -> None:
         """Close every open day before the newest entry day less the allowed delay."""
         newest, closed = self._latest(self.progress_dir), self._latest(self.closed_dir)
@@ -144,7 +160,9 @@ class DailyCloseStream:
         return writer.start()
 
     def close_all(self) -> DataFrame:
-        """After the feed has ended, close every day still open."""
+        """After the feed has ended, close every day still open, the newest one too.
+
+        Should the feed go on after all, invoices of the days stored here are in ``missed``."""
         previous = self._latest(self.closed_dir)
         start = None if previous is None else previous + timedelta(days=1)
         return self.close(start, None)
