@@ -135,3 +135,23 @@ def test_licence_notices(spark):
     texts = ["Some text.\nLicensed under the Apache License, version 2.0\nMore.", "the licence of the house", None, "Copyright 2020 A\nReleased under the MIT license"]
     found = {r.doc_id: [m.license for m in r.licenses] for r in license_scan.scan(rows(spark, texts)).collect()}
     assert found == {0: ["Apache-2.0"], 1: [], 2: [], 3: ["MIT"]}
+
+
+GNU_NOTICE = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        (GNU_NOTICE.format("General Public License", 2), "GPL-2.0"),
+        (GNU_NOTICE.format("General Public License", 3), "GPL-3.0"),
+        (GNU_NOTICE.format("Affero General Public License", 3), "AGPL-3.0"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License.", "CC-BY-NC-3.0"),
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("We wrote this in a long winter for all of our friends. Released under the MIT License. Tell us how you like it.", "MIT"),
+        ("Copyright 2024 A. Released under the MIT License.", "MIT"),
+        ("Copyright 2024 A, licensed under GPLv3", "GPL-3.0"),
+    ],
+)
+def test_related_licences_and_notices_inside_lines(text, license):
+    assert [m["license"] for m in license_scan.Scanner(license_scan.TEMPLATES, license_scan.LEAST).find(text)] == [license]
