@@ -133,3 +133,13 @@ def test_repeated_strings_are_removed_exactly(spark):
     found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == without_repeats(rows)
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
+
+
+def test_repeated_rows_are_one_text(spark):
+    draw = random.Random(8)
+    long, other = ("".join(draw.choice("abcde ") for _ in range(400)) for _ in range(2))
+    rows = [(1, long), (2, other[:150] + long[90:230] + other[150:]), (3, long[:260] + "Q" + other)]
+    docs = spark.createDataFrame([rows[0], *rows, rows[0], rows[2]], "doc_id long, text string").repartition(3)
+    found = sorted((r.doc_id, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect())
+    expected = without_repeats(rows)
+    assert found == [(i, expected[i][0]) for i in (1, 1, 1, 2, 3, 3)]

@@ -130,8 +130,11 @@ def _passages(rows: DataFrame, length: int) -> DataFrame:
     """The bytes of each run that no equal passage has settled."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
             for row in batch.select(["doc", "twin", "text", "runs"]).to_pylist():
+                if last == (last := (row["doc"], row["twin"])):
+                    continue  # copies of a row usually follow each other, and one is enough
                 runs = [r for r in row["runs"] or [] if not r["seen"]]
                 if runs:
                     data = row["text"].encode()
@@ -150,6 +153,8 @@ def _compare(passages: DataFrame, length: int) -> DataFrame:
         for rows in _shards(whole_groups(batches, "anchor")):
             doc, twin, start = (rows[c].to_numpy() for c in ("doc", "twin", "start"))
             order = np.lexsort((start, twin, doc))
+            again = (np.diff(doc[order]) == 0) & (np.diff(twin[order]) == 0) & (np.diff(start[order]) == 0)
+            order = order[np.append(True, ~again)]  # a row that occurs twice is one text
             data = rows["bytes"].to_pylist()
             member, first, count = repeated_windows([data[i] for i in order], length)
             at = order[member]
