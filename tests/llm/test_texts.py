@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -45,6 +46,14 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= packing.WINDOW
 
 
+def test_full_pieces_are_sequences_without_grouping(spark):
+    pieces = spark.range(50).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 40, 4096).otherwise(100).cast("long").alias("length"))
+    packed = packing.pack(pieces, 10)
+    grouped = packed.where(F.col("sequence_id") < packing.FULL_SEQUENCES).toPandas()
+    assert sorted(grouped["doc_id"]) == list(range(40, 50)) and grouped["sequence_id"].nunique() == 1
+    assert packed.count() == 50 and packed.select("sequence_id").distinct().count() == 41
+
+
 def test_packing_leaves_little_padding():
     lengths = np.random.default_rng(0).integers(1, 4097, 5000)
     sequence, _ = packing.pack_lengths(lengths)

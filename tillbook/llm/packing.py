@@ -29,6 +29,8 @@ WINDOW = 4096
 CLASSES = 128
 #: Mean number of pieces per shard.
 SHARD_PIECES = 20_000
+#: Sequences of one full piece are numbered from here, above those of all shards.
+FULL_SEQUENCES = 1 << 62
 #: A run of Latin letters before white space or ASCII punctuation, or any run without white space.
 CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \t\n\r\f\v!-&(-/:-@\[-`{-~]|$)|[^ \t\n\r\f\v]+")
 
@@ -61,11 +63,13 @@ def pack(pieces: DataFrame, n_pieces: int, window: int = WINDOW) -> DataFrame:
     """The pieces with `sequence_id` and `offset`; each sequence is gapless from 0 and fits the window.
 
     `n_pieces` is about the number of pieces shorter than the window and sets the number of shards.
-    Pieces are whole and equal rows are packed as often as they occur.
+    Pieces are whole and equal rows are packed as often as they occur.  A piece as long as the window
+    is a sequence by itself and is not shuffled.
     """
     shards = max(1, round(n_pieces / SHARD_PIECES))
     columns = [c for c in pieces.columns if c not in ("shard", "sequence_id", "offset")]
-    dealt = pieces.select(*columns, F.pmod(F.xxhash64(*columns), F.lit(shards)).alias("shard"))
+    full = F.col("length") >= window
+    dealt = pieces.where(~full).select(*columns, F.pmod(F.xxhash64(*columns), F.lit(shards)).alias("shard"))
     schema = dealt.select(*columns, F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
 
     def place(rows: pd.DataFrame) -> pd.DataFrame:
@@ -73,7 +77,9 @@ def pack(pieces: DataFrame, n_pieces: int, window: int = WINDOW) -> DataFrame:
         sequence, offset = pack_lengths(rows["length"].to_numpy(), window)
         return rows.assign(sequence_id=sequence + (int(rows["shard"].iloc[0]) << 32), offset=offset)[schema.names]
 
-    return dealt.groupBy("shard").applyInPandas(place, schema)
+    own = F.lit(FULL_SEQUENCES) + F.monotonically_increasing_id()
+    alone = pieces.where(full).select(*columns, own.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return dealt.groupBy("shard").applyInPandas(place, schema).unionByName(alone)
 
 
 def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:

@@ -23,6 +23,7 @@ from tillbook.llm import (
     simhash_dedup,
     suffix_dedup,
 )
+from tillbook.llm.components import stored
 
 #: Ends each document in packed sequences.
 END_OF_DOCUMENT = 2
@@ -111,7 +112,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_texts(docs: DataFrame) -> DataFrame:
     tokens = packing.tokenize(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT)
-    return packing.pack(packing.cut(tokens), docs.count())
+    pieces = stored(packing.cut(tokens), "pieces")  # texts are tokenised once; later steps read this narrow table
+    return packing.pack(pieces, pieces.where(F.col("length") < packing.WINDOW).count())
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
