@@ -143,3 +143,8 @@ def test_repeated_rows_are_one_text(spark):
     found = sorted((r.doc_id, bytes(r.kept)) for r in suffix_dedup.remove_repeats(docs).collect())
     expected = without_repeats(rows)
     assert found == [(i, expected[i][0]) for i in (1, 1, 1, 2, 3, 3)]
+
+
+def test_another_text_with_the_key_of_a_near_duplicate_stays(spark):
+    docs = spark.createDataFrame([(1, "one text of a few words"), (2, "One text of a few words"), (2, "nothing like the others at all")], "doc_id long, text string")
+    assert sorted(r.text for r in simhash_dedup.keep_first(docs).collect()) == ["nothing like the others at all", "one text of a few words"]

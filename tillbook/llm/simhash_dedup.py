@@ -43,24 +43,29 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     Equal fingerprints are searched once.  Rows with a null key keep their group's component
     but never name it, so a group of only null keys has a null component.
     """
-    marked = fingerprints(docs.select(key, text), text, shingle).select(F.col(key).alias("key"), "fingerprint")
+    return _grouped(docs.select(key, text), key, text, shingle, max_bits).select(F.col("key").alias(key), "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """`key, text_hash, fingerprint, component_id` per row."""
+    hashed = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    marked = fingerprints(hashed, "text", shingle)
     marked = stored(marked, "fingerprints")  # texts are hashed once; later steps read this narrow table
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("first"))
     groups = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
     named = distinct.join(groups, distinct.fingerprint == groups.node, "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     named = named.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("key", "text_hash", "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of one document per group of near-duplicates, the one with the smallest key.
 
-    Rows that repeat that key all stay, as do rows with a null key.
+    Rows that repeat that key all stay, as do rows with a null key.  Different texts with one key are judged each by itself.
     """
-    groups = duplicate_groups(docs, key, text)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(gone, key, "left_anti").select(*docs.columns)
+    gone = _grouped(docs, key, text).where(F.col("key") != F.col("component_id")).select(F.col("key").alias("gone_key"), F.col("text_hash").alias("gone_hash")).distinct()
+    return docs.join(gone, (docs[key] == gone.gone_key) & (F.xxhash64(docs[text]) == gone.gone_hash), "left_anti")
 
 
 def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
