@@ -15,9 +15,6 @@ from tillbook.config import new_workspace
 from tillbook.llm import quality_classifier, quality_rules, simhash_dedup, suffix_dedup
 from tillbook.llm.queries import pack_texts, quality_model
 
-#: Documents scoring less are dropped; below 0.5, so that a doubtful document stays.
-LEAST_QUALITY = 0.3
-
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -26,7 +23,7 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text is like those labelled as good."""
-    return quality_classifier.keep_good(docs, quality_model(spark, folder), least=LEAST_QUALITY)
+    return quality_classifier.keep_good(docs, quality_model(spark, folder))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

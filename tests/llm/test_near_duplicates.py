@@ -6,8 +6,10 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from tillbook.llm import embedding_dedup, simhash_dedup, suffix_dedup
+import corpus_pipeline
+from tillbook.llm import embedding_dedup, quality_classifier, simhash_dedup, suffix_dedup
 from tillbook.llm.components import connected_components, split_groups
 from tillbook.llm.suffix_array import JoinedStrings
 
@@ -148,3 +150,11 @@ def test_repeated_rows_are_one_text(spark):
 def test_another_text_with_the_key_of_a_near_duplicate_stays(spark):
     docs = spark.createDataFrame([(1, "one text of a few words"), (2, "One text of a few words"), (2, "nothing like the others at all")], "doc_id long, text string")
     assert sorted(r.text for r in simhash_dedup.keep_first(docs).collect()) == ["nothing like the others at all", "one text of a few words"]
+
+
+def test_pipeline_drops_what_the_classifier_rejects(spark, monkeypatch):
+    scores = {"poor": 0.4, "good": 0.6}
+    monkeypatch.setattr(corpus_pipeline, "quality_model", lambda spark, folder: None)
+    monkeypatch.setattr(quality_classifier, "score", lambda docs, space, text: docs.withColumn("score", F.when(F.col(text) == "poor", scores["poor"]).otherwise(scores["good"])))
+    docs = spark.createDataFrame([(1, "poor"), (2, "good")], "doc_id long, text string")
+    assert [r.text for r in corpus_pipeline.keep_by_classifier(spark, docs, "").collect()] == ["good"]
