@@ -164,3 +164,21 @@ GNU_NOTICE = "This program is free software; you can redistribute it and/or modi
 )
 def test_related_licences_and_notices_inside_lines(text, license):
     assert [m["license"] for m in license_scan.Scanner(license_scan.TEMPLATES, license_scan.LEAST).find(text)] == [license]
+
+
+@needs_vocabularies
+def test_full_tables_of_chunks_change_no_id(spark):
+    path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    table, library = packing._load.__wrapped__(path), Tokenizer.from_file(path)
+    table._limit = 5
+    texts = [f"The word{i % 7} Straße naïve ÉTÉ {'x' * i}, qz{i} \x01 it's" for i in range(40)]
+    found = [np.frombuffer(ids, "<u4").tolist() for i in range(0, 40, 4) for ids in table.join([packing._chunks(t) for t in texts[i:i + 4]])]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@needs_vocabularies
+def test_tokens_beside_clashing_columns(spark):
+    table = spark.createDataFrame([(1, "a b", "x", "y")], "doc_id long, text string, IDS string, `a.b` string")
+    tokens = packing.tokenize(table, os.path.join(VOCABULARIES, "word_bpe_49k.json"), 2)
+    assert tokens.columns == ["doc_id", "a.b", "ids"] and len(tokens.first().ids) == 12
+    assert packing.cut(tokens.limit(0)).count() == 0

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,8 @@ def derive(rows: DataFrame, source: str, columns: str, prepare: Callable[[], Cal
     that a new column's name would repeat are replaced.
     """
     added = StructType.fromDDL(columns)
-    kept = [f for f in rows.schema.fields if f.name != source and f.name not in added.names]
+    replaced = {name.lower() for name in (source, *added.names)}  # as Spark compares names
+    kept = [f for f in rows.schema.fields if f.name.lower() not in replaced]
     schema = StructType(kept + added.fields)
     names = [f.name for f in kept]
 
@@ -38,7 +40,7 @@ def derive(rows: DataFrame, source: str, columns: str, prepare: Callable[[], Cal
                 old = [part.column(i).cast(target.field(i).type) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(old + made, schema=target)
 
-    return rows.select(*[rows[f"`{n}`"] for n in names], rows[f"`{source}`"]).mapInArrow(run, schema)
+    return rows.select(*[F.col(f"`{n}`") for n in (*names, source)]).mapInArrow(run, schema)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

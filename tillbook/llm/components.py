@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import new_workspace
@@ -19,6 +19,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Versions:
+    """Successive versions of one table in the shared folder; a new one replaces the last."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """The rows, written and read back.  Then the version before, which nothing needs any more, is deleted."""
+        path = new_workspace(self._spark, self._label)
+        rows.write.parquet(path)
+        if self._path:
+            old = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+            old.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(old, True)
+        self._path = path
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """`node, component` for every node of the undirected links: the smallest node it reaches.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -20,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.batches import derive
 from tillbook.llm.chunk_table import ChunkTable
@@ -31,6 +33,8 @@ CLASSES = 128
 SHARD_PIECES = 20_000
 #: Sequences of one full piece are numbered from here, above those of all shards.
 FULL_SEQUENCES = 1 << 62
+#: Chunks of lower-case Latin letters only, and some to try a tokenizer with.
+WORD, PROBES = re.compile("[a-zß-öø-ÿ]+"), ["a", "the", "tokenisation", "straße", "éàÿ", "qzxjk"]
 #: A run of Latin letters before white space or ASCII punctuation, or any run without white space.
 CHUNK = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ \t\n\r\f\v!-&(-/:-@\[-`{-~]|$)|[^ \t\n\r\f\v]+")
 
@@ -172,13 +176,31 @@ def _load(path: str) -> ChunkTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
 
+    model, letters = tokenizer.model, _byte_letters()
+
+    def encode_whole(chunks: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def encode_word(word: str) -> bytes:
+        return array("I", [token.id for token in model.tokenize(word.translate(letters))]).tobytes()
+
+    # Letters need no normalising or splitting where the model reads bytes, which a few words tell.
+    direct = list(map(encode_word, PROBES)) == encode_whole(PROBES)
+
     def encode(chunks: list[str]) -> Iterator[bytes]:
-        for encoded in tokenizer.encode_batch_fast(chunks, add_special_tokens=False):
-            yield np.array(encoded.ids, "<u4").tobytes()
+        others = [c for c in chunks if not (direct and WORD.fullmatch(c))]
+        encoded = dict(zip(others, encode_whole(others), strict=True))
+        return (encoded[c] if c in encoded else encode_word(c) for c in chunks)
 
     return ChunkTable(encode)
 
 
+def _byte_letters() -> dict[int, str]:
+    """Letters beyond ASCII as byte-level models spell them: one character for each byte of their UTF-8."""
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    return {code: spell(chr(code))[0][0] for code in range(0xDF, 0x100)}
+
+
 def _chunks(text: str | None) -> list[str]:
     if not text:
         return []

@@ -6,17 +6,21 @@ piece, with digests in place of long texts and token ids.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import (
+    code_compression,
     embedding_dedup,
     html_extraction,
     language_id,
+    lexical_search,
     license_scan,
     packing,
+    personal_data,
     quality_classifier,
     quality_rules,
     sentencepiece_codec,
@@ -120,3 +124,33 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates that it belongs to."""
     groups = simhash_dedup.duplicate_groups(table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight codebook indices, with its error and the total error of its label."""
+    codes, books = code_compression.compress(table(spark, folder, "embeddings"))
+    codes = stored(codes, "codes")  # read twice: for the totals per label and for the rows
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    coded = codes.join(totals, F.col("label").eqNullSafe(F.col("of")), "left")
+    return coded.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, how often by kind, and a digest of the certain kinds' spans."""
+    found = personal_data.find(table(spark, folder, "documents").select("doc_id", "text"))
+    certain = [name for name, kind in personal_data.KINDS.items() if kind.certain]
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kinds: list[str]) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(kinds))
+
+    counts = [F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in certain]
+    return found.select("doc_id", *counts, F.sha2(places(of(certain)), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark text."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
