@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 Values = Sequence
 #: Rows handed to a function at once, so that working memory stays small beside the texts.
@@ -26,8 +26,8 @@ def derive(rows: DataFrame, source: str, columns: str, prepare: Callable[[], Cal
     added = StructType.fromDDL(columns)
     replaced = {name.lower() for name in (source, *added.names)}  # as Spark compares names
     kept = [f for f in rows.schema.fields if f.name.lower() not in replaced]
-    schema = StructType(kept + added.fields)
     names = [f.name for f in kept]
+    schema = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(kept + added.fields)])  # a name may have a dot
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
@@ -40,7 +40,8 @@ def derive(rows: DataFrame, source: str, columns: str, prepare: Callable[[], Cal
                 old = [part.column(i).cast(target.field(i).type) for i in range(len(names))]
                 yield pa.RecordBatch.from_arrays(old + made, schema=target)
 
-    return rows.select(*[F.col(f"`{n}`") for n in (*names, source)]).mapInArrow(run, schema)
+    given = rows.select(*[F.col(f"`{n}`").alias(f"c{i}") for i, n in enumerate((*names, source))])
+    return given.mapInArrow(run, schema).toDF(*names, *added.names)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
