@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from tillbook.schemas import TABLES
+from tillbook.schemas import TABLE_DDL
 
 
 def duckdb_result(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLE_DDL:
         path = os.path.join(base_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tillbook",
@@ -61,3 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, empty folder under the shared folder for one run's stored tables."""
     return os.path.join(shared_dir(spark), "tillbook", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """The rows, computed once, written to a fresh folder and read back from there.
+
+    This cuts lineage, so a lost executor costs a re-read, and Spark knows the
+    table's real size when it plans what follows.
+    """
+    path = new_workspace(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import trunc_to_long
+from tillbook.operators.hierarchy import ancestors
 from tillbook.operators.periods import sum_over_periods
 from tillbook.operators.sales import MONEY, attach_lines, submitted_invoices
 
@@ -105,3 +106,40 @@ def period_cogs_of(periods: DataFrame, heads: DataFrame, lines: DataFrame) -> Da
     return out.select("company", "from_date", "to_date",
                       F.col("cogs").cast("decimal(38,5)"),
                       trunc_to_long(F.col("qty")).alias("units_sold"))
+
+
+BALANCE_FIGURES = ("opening", "debit", "credit")
+
+
+def account_movements(gl_entries: DataFrame, date_from, date_to) -> DataFrame:
+    """Per account, from postings that are not cancelled: the net amount before a
+    period and the debits and credits within it (both days included)."""
+    before = F.col("posting_date") < F.lit(date_from)
+    rows = gl_entries.where(~F.col("is_cancelled") & (F.col("posting_date") <= F.lit(date_to)))
+    return rows.groupBy("account").agg(
+        F.sum(F.when(before, F.col("debit") - F.col("credit"))).alias("opening"),
+        F.sum(F.when(~before, F.col("debit"))).alias("debit"),
+        F.sum(F.when(~before, F.col("credit"))).alias("credit"))
+
+
+def trial_balance(accounts: DataFrame, gl_entries: DataFrame, date_from, date_to) -> DataFrame:
+    """Opening balance, movements and closing balance of every account.
+
+    Postings are reduced to one row per account first.  A group account shows the
+    totals of all non-group accounts below it at any depth, each counted once even where
+    parents form a loop; postings made on a group account itself do not count.
+    """
+    own = accounts.where(~F.col("is_group")).select(F.col("name").alias("account")).join(
+        account_movements(gl_entries, date_from, date_to), "account")
+    above = ancestors(accounts.select("name", "parent_account"), "name", "parent_account")
+    groups = accounts.where("is_group").select(F.col("name").alias("ancestor"))
+    below = own.join(above.withColumnRenamed("name", "account"), "account").join(
+        groups, "ancestor", "left_semi").groupBy(F.col("ancestor").alias("account")).agg(
+        *[F.sum(f).alias(f) for f in BALANCE_FIGURES])
+    figures = own.unionByName(below)
+    rows = accounts.select(F.col("name").alias("account"), "company", "root_type", "is_group").join(
+        figures, "account", "left").select(
+        "account", "company", "root_type", "is_group",
+        *[F.coalesce(f, F.lit(0)).cast("decimal(38,2)").alias(f) for f in BALANCE_FIGURES])
+    closing = F.col("opening") + F.col("debit") - F.col("credit")
+    return rows.withColumn("closing", closing.cast("decimal(38,2)"))

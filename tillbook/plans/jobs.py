@@ -36,6 +36,8 @@ BACKFILL_TO = date(2025, 7, 7)
 FIRST_MONTH = date(2023, 7, 1)
 LAST_MONTH = date(2025, 7, 1)
 ATTENDANCE_DATE = date(2025, 6, 30)
+YEAR_FROM = date(2024, 7, 8)
+SALES_PACE_FROM = date(2025, 6, 8)
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -174,6 +176,13 @@ def operating_expenses_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ledger.operating_expenses(_months(t), t.gl_entries, t.accounts)
 
 
+def trial_balance_job(spark: SparkSession, base_dir: str, date_from: date = YEAR_FROM,
+                      date_to: date = AS_OF) -> DataFrame:
+    """Opening, movements and closing of every account over a business year."""
+    t = _tables(spark, base_dir)
+    return ledger.trial_balance(t.accounts, t.gl_entries, date_from, date_to)
+
+
 # -- snapshots, KPIs and reports -------------------------------------------------------
 
 def financial_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve operational exports and of stored outputs.
+"""Declared schemas of the operational exports, of what users hand in, and of stored outputs.
 
 Tables are always read with these schemas, never inferred, so a type that
 drifts in an export fails the read instead of silently changing a result.
@@ -65,8 +65,24 @@ TABLE_DDL = {
         "creation TIMESTAMP"),
 }
 
+# The exports that the ingest job copies.
 TABLES = tuple(TABLE_DDL)
 
+# Documents that users hand in between two exports; jobs take them in and store the outcome.
+TABLE_DDL |= {
+    "purchase_receipts": (
+        "name STRING, company STRING, supplier STRING, warehouse STRING, posting_date DATE, "
+        "docstatus INT, is_return BOOLEAN, "
+        "items ARRAY<STRUCT<item_code: STRING, qty: DECIMAL(18,3), rate: DECIMAL(18,2)>>, "
+        "creation TIMESTAMP"),
+    "report_requests": (
+        "name STRING, company STRING, from_date DATE, to_date DATE, overrides STRING, "
+        "creation TIMESTAMP"),
+    "adviser_texts": (
+        "name STRING, company STRING, from_date DATE, role STRING, body STRING, "
+        "creation TIMESTAMP"),
+}
+
 # Folder partition column of invoice lines in ingested copies: the first day of
 # the month of the line's invoice (null for lines without an invoice).
 LINE_MONTH = "invoice_month"

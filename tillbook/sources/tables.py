@@ -7,7 +7,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.schemas import LINE_MONTH, REPLAYED_TABLES, TABLES, UNIQUE, table_schema
+from tillbook.schemas import LINE_MONTH, REPLAYED_TABLES, TABLE_DDL, UNIQUE, table_schema
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -80,7 +80,7 @@ def scan_table(spark: SparkSession, base_dir: str, name: str, fields=None, where
 
 
 class Tables:
-    """The twelve tables of one data folder, read on first use.
+    """The tables of one data folder, read on first use.
 
     Attribute access (``tables.sales_invoices``) returns the typed DataFrame.
     A mapping of replacement DataFrames can be passed for tests or for tables
@@ -97,7 +97,7 @@ class Tables:
         self._frames = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in TABLE_DDL:
             raise AttributeError(name)
         if name not in self._frames:
             if self.base_dir is None:
