@@ -188,14 +188,14 @@ def customer_growth_of(periods: DataFrame, firsts: DataFrame) -> DataFrame:
 
     Distinct counts do not add across days, so buyers are reduced to their
     first purchase date per company, and a period's counts are running totals
-    of those dates at its bounds.
+    of those dates at its bounds.  A period that ends before it starts may begin with
+    more customers than it ends with.
     """
     days = firsts.where(F.col("first_date").isNotNull()).groupBy("company", "first_date").agg(
         F.count(F.lit(1)).alias("buyers"))
     buyers = totals_at_bounds(periods, days, "first_date", {"buyers": "buyers"})
-    end = F.col("buyers.after")
-    counts = buyers.select(*PERIOD_KEYS, F.least("buyers.before", end).alias("customers_start"),
-                           end.alias("customers_end"))
+    counts = buyers.select(*PERIOD_KEYS, F.col("buyers.before").alias("customers_start"),
+                           F.col("buyers.after").alias("customers_end"))
     return counts.select(
         "company", "from_date", "to_date", "customers_start", "customers_end",
         F.greatest(F.col("customers_end") - F.col("customers_start"), F.lit(0)).cast("long")

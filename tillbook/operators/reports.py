@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.kpis import LAYOUTS, kpi_set_struct, with_kpi_values
+from tillbook.operators.kpis import LAYOUTS, kpi_set_struct, metrics, with_kpi_values
 from tillbook.operators.onboarding import normalize_shops
 from tillbook.operators.periods import PERIOD_KEYS
-from tillbook.operators.snapshots import FINANCIAL_FIELDS, MARKETING_FIELDS, OPERATING_FIELDS
+from tillbook.operators.snapshots import (
+    FINANCIAL_FIELDS, MARKETING_FIELDS, OPERATING_FIELDS, snapshot_structs,
+)
 
 SNAPSHOT_FIELDS = {"financial": FINANCIAL_FIELDS, "marketing": MARKETING_FIELDS,
                    "operating": OPERATING_FIELDS}
 DOMAINS = tuple(SNAPSHOT_FIELDS)
+KPI_COLUMNS = tuple(m for domain in LAYOUTS for m in metrics(domain))
 OVERRIDE_SCHEMA = ("struct<financial: map<string,string>, marketing: map<string,string>, "
                    "operating: map<string,string>>")
 
@@ -42,7 +45,6 @@ ROLE_DOMAINS = (
 COMPLETE = "Complete"
 ERROR = "Error"
 FINISHED_STATUSES = (COMPLETE, ERROR)
-REPORT_SERIES = "PC"
 INVALID_OVERRIDES = "overrides are not valid JSON"
 
 
@@ -114,39 +116,100 @@ def kpi_sets(overridden: DataFrame) -> DataFrame:
         *[kpi_set_struct(d).alias(f"{d}_kpis") for d in LAYOUTS])
 
 
+def _report_columns(ok: Column, failure: Column, created_at) -> list[Column]:
+    """What is stored of a report beside its keys, from the columns of ``kpi_sets`` and a profile."""
+    created = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
+    return [
+        F.to_json("profile").alias("profile"),
+        *[F.to_json(F.col(d)).alias(f"{d}_snapshot") for d in DOMAINS],
+        *[F.when(ok, F.to_json(F.col(f"{d}_kpis"))).alias(f"{d}_kpis") for d in DOMAINS],
+        failure.alias("error_log"), created.alias("creation")]
+
+
 def health_reports(snapshots: DataFrame, companies: DataFrame,
-                   overrides: DataFrame | None = None, created_at=None,
-                   stored: DataFrame | None = None) -> DataFrame:
-    """One stored report row per period.
-
-    Names follow the series ``PC-<year>-#####``, numbered per year of the
-    period start by company and dates; each year's counter is a window over
-    that year's periods only and continues after the largest number in ``stored``.
-    Overrides that are not numbers are named in the error log.  A period with invalid overrides is stored with
+                   overrides: DataFrame | None = None, created_at=None) -> DataFrame:
+    """One report row per period, still without a name.
+
+    Overrides that are not numbers are named in the error log.  A period with invalid overrides gets
     status 'Error', an error log and no KPI sets.
     """
     sets = kpi_sets(with_overrides(snapshots, overrides))
     rows = sets.join(business_profiles(companies), "company", "left")
-    year = F.year("from_date")
-    counter = F.row_number().over(
-        Window.partitionBy(year).orderBy("company", "from_date", "to_date"))
-    if stored is not None:
-        last = stored.groupBy(F.year("from_date").alias("year")).agg(
-            F.max(F.element_at(F.split("name", "-"), -1).cast("int")).alias("last"))
-        rows = rows.join(last, year == F.col("year"), "left")
-        counter = counter + F.coalesce("last", F.lit(0))
     ok = F.col("valid")
-    created = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
+    failure = F.when(~ok, F.lit(INVALID_OVERRIDES)).when(F.size("ignored") > 0, F.concat(
+        F.lit("overrides that are not numbers: "), F.array_join("ignored", ", ")))
+    return rows.select(*PERIOD_KEYS, F.when(ok, F.lit(COMPLETE)).otherwise(F.lit(ERROR)).alias("status"),
+                       *_report_columns(ok, failure, created_at))
+
+
+# Types of JSON values that can replace a snapshot field; null (VOID) counts as 0.
+NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE|FLOAT|VOID)"
+VALUES = "map<string,variant>"
+
+
+def _numbers(given: Column, fields: tuple[str, ...]) -> Column:
+    """The finite numbers among JSON values whose names are exactly those of fields."""
+    usable = F.map_filter(given, lambda name, value: name.isin(*fields) & F.schema_of_variant(value).rlike(NUMBER_TYPES))
+    doubles = F.transform_values(usable, lambda _, value: F.coalesce(F.try_variant_get(value, "$", "double"), F.lit(0.0)))
+    return F.map_filter(doubles, lambda _, value: F.abs(value) < float("inf"))
+
+
+def _prefixed(names: Column, prefix: str) -> Column:
+    return F.transform(names, lambda name: F.concat(F.lit(prefix), name))
+
+
+def typed_overrides(requests: DataFrame) -> DataFrame:
+    """The requests with their ``overrides`` text read as JSON, each value by its own type.
+
+    Adds a map of numbers per domain, ``ignored`` (names of values that are no finite
+    numbers or fit no field) and ``problem``, which says why a text cannot be used: it is not one JSON object (an object
+    that names a key twice is none), or the entry of a domain is not an object.
+    A null or empty text holds nothing.
+    """
+    text = F.when(F.col("overrides") != F.lit(""), F.col("overrides"))
+    # Inside brackets, anything behind the object makes a second element or an error.
+    alone = F.size(F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")) == 1
+    rows = requests.withColumn("_all", F.when(alone, F.try_variant_get(F.try_parse_json(text), "$", VALUES)))
+    problem = F.when(text.isNotNull() & F.col("_all").isNull(), F.lit("overrides are not a JSON object"))
+    numbers, ignored = {}, []
+    for domain, fields in SNAPSHOT_FIELDS.items():
+        given = F.try_variant_get(F.col("_all")[domain], "$", VALUES)
+        problem = problem.when(F.map_contains_key("_all", domain) & given.isNull(),
+                               F.lit(f"{domain} overrides are not an object"))
+        numbers[domain] = _numbers(given, fields)
+        unused = F.array_except(F.map_keys(given), F.map_keys(numbers[domain]))
+        ignored.append(_prefixed(unused, f"{domain}."))
+    nothing = F.array().cast("array<string>")
     return rows.select(
-        F.format_string("%s-%d-%05d", F.lit(REPORT_SERIES), year, counter).alias("name"),
-        *PERIOD_KEYS,
-        F.when(ok, F.lit(COMPLETE)).otherwise(F.lit(ERROR)).alias("status"),
-        F.to_json("profile").alias("profile"),
-        *[F.to_json(F.col(d)).alias(f"{d}_snapshot") for d in DOMAINS],
-        *[F.when(ok, F.to_json(F.col(f"{d}_kpis"))).alias(f"{d}_kpis") for d in DOMAINS],
-        F.when(~ok, F.lit(INVALID_OVERRIDES)).when(F.size("ignored") > 0, F.concat(
-            F.lit("overrides that are not numbers: "), F.array_join("ignored", ", "))).alias("error_log"),
-        created.alias("creation"))
+        *requests.columns, problem.alias("problem"),
+        *[values.alias(f"{domain}_numbers") for domain, values in numbers.items()],
+        F.concat(*[F.coalesce(names, nothing) for names in ignored]).alias("ignored"))
+
+
+def requested_reports(requests: DataFrame, tables, created_at=None) -> DataFrame:
+    """One report row per request, still without a name: status, KPI values, and what is stored of a report.
+
+    ``requests`` has request, company, from_date, to_date and overrides.  Snapshots are
+    computed once per company and period, however many requests share them, and for known
+    companies only.  A request that fails keeps its row, with the reason and without KPIs.
+    """
+    known = tables.companies.select(F.col("name").alias("company"), F.lit(True).alias("known"))
+    asked = typed_overrides(requests).join(known, "company", "left")
+    problem = F.when(F.col("known").isNull(), F.lit("unknown company")).otherwise(F.col("problem"))
+    asked = asked.withColumn("problem", problem)
+    periods = asked.where("problem is null").select(*PERIOD_KEYS).distinct()
+    rows = asked.join(snapshot_structs(tables, periods), list(PERIOD_KEYS), "left")
+    corrected = [F.struct(*[
+        F.coalesce(F.col(f"{d}_numbers")[f], F.col(d)[f].cast("double")).alias(f) for f in fields]).alias(d)
+        for d, fields in SNAPSHOT_FIELDS.items()]
+    rows = with_kpi_values(rows.select("request", *PERIOD_KEYS, "problem", "ignored", *corrected))
+    rows = rows.select("*", *[kpi_set_struct(d).alias(f"{d}_kpis") for d in LAYOUTS]).join(
+        business_profiles(tables.companies), "company", "left")
+    ok = F.col("problem").isNull()
+    return rows.select(
+        "request", *PERIOD_KEYS, F.when(ok, F.lit(COMPLETE)).otherwise(F.lit(ERROR)).alias("report_status"),
+        *[F.when(ok, F.col(m)).alias(m) for m in KPI_COLUMNS],
+        F.col("ignored").alias("ignored_overrides"), *_report_columns(ok, F.col("problem"), created_at))
 
 
 def briefing_inputs(snapshots: DataFrame, companies: DataFrame,

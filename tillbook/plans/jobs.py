@@ -11,17 +11,21 @@ return the rows that run wrote.
 from __future__ import annotations
 
 import os
+import time
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.config import new_workspace
+from tillbook.config import new_workspace, stored
 from tillbook.operators import (
     customers, dashboard, inventory, invoicing, kpis, ledger, onboarding, periods, quality,
     reports, sales, snapshots, workforce,
 )
-from tillbook.plans.stores import AppendStore, DailySummaryStore
+from tillbook.operators.periods import PERIOD_KEYS
+from tillbook.plans.stores import (
+    AppendStore, DailySummaryStore, PublishedStore, name_reports, new_run_id,
+)
 from tillbook.schemas import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_DDL
 from tillbook.sources import Tables, ingest_sources
 from tillbook.streaming.daily_close import DailyCloseStream
@@ -228,8 +232,33 @@ def health_reports_job(spark: SparkSession, base_dir: str, overrides: DataFrame
     t = _tables(spark, base_dir)
     target = _report_store(spark, store)
     built = reports.health_reports(snapshots.snapshot_structs(t, _months(t)), t.companies,
-                                   overrides, created_at, target.read())
-    return target.append(built)
+                                   overrides, created_at)
+    return _append_reports(target, built, PERIOD_KEYS)
+
+
+def _append_reports(target: AppendStore, built: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """Name the reports and append them with the seconds that the run took to build them."""
+    started = time.monotonic()
+    named = name_reports(built, target.read(), order)  # computes and stages the reports
+    seconds = round(time.monotonic() - started, 3)
+    return target.append(named.withColumn("run_duration", F.lit(seconds)))
+
+
+def requested_reports_job(spark: SparkSession, base_dir: str, store: str | None = None,
+                          created_at=None) -> DataFrame:
+    """Run every requested report that the store does not hold yet.
+
+    Failed requests are stored as well, with their error.  Returns the stored outcome
+    of all requests at hand: their KPIs, or none where they failed.
+    """
+    t = _tables(spark, base_dir)
+    target = AppendStore(spark, store or os.path.join(new_workspace(spark, "requested-reports"),
+                                                      "requested_reports"), ("request",))
+    requests = t.report_requests.withColumnRenamed("name", "request")
+    _append_reports(target, reports.requested_reports(target.new_rows(requests), t, created_at),
+                    ("company", "from_date", "to_date", "request"))
+    return target.read().join(requests.select("request"), "request", "left_semi").select(
+        "request", *PERIOD_KEYS, "report_status", *reports.KPI_COLUMNS, "run_duration", "error_log")
 
 
 def kpi_long_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,6 +338,38 @@ def goods_received_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.goods_received(_tables(spark, base_dir).purchase_invoices)
 
 
+def receive_stock_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Book new purchase receipts into stock, and return every bin before and after.
+
+    The store holds the current ``bins``, the ``receipts`` booked so far, completed, and the entries
+    ``set_aside`` with their reason.  A run publishes all three at once, so a receipt is booked once, wherever an
+    earlier run stopped.  The exported bins are only the start of a new store.
+    """
+    t = _tables(spark, base_dir)
+    target = PublishedStore(spark, store or new_workspace(spark, "stock"))
+    current, booked = target.latest("bins"), target.every("receipts")
+    current = t.bins if current is None else current
+    fresh = t.purchase_receipts
+    if booked is not None:
+        fresh = fresh.join(booked.select("name"), "name", "left_anti")
+    run = new_run_id()
+    completed = stored(inventory.complete_receipts(fresh, t.companies, t.warehouses), "receipts")
+    entries = inventory.receipt_entries(completed, t.item_catalog, t.warehouses)
+    changes = stored(inventory.received_stock(current, entries), "received")
+    target.write("bins", inventory.updated_bins(current, changes, F.current_timestamp()), run)
+    target.write("receipts", completed, run)
+    target.write("set_aside", entries.where("reason is not null"), run)
+    target.publish(run)
+    return changes
+
+
+def restock_list_job(spark: SparkSession, base_dir: str, sold_from: date = SALES_PACE_FROM,
+                     sold_to: date = AS_OF) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return inventory.restock_list(t.bins, t.item_catalog, t.warehouses, t.sales_invoices,
+                                  t.sales_invoice_items, t.purchase_invoices, sold_from, sold_to)
+
+
 # -- staff ---------------------------------------------------------------------------
 
 def active_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
