@@ -103,3 +103,9 @@ def test_numbers_run_on_over_tasks(spark):
     assert all(numbers == list(range(1, len(numbers) + 1)) for numbers in found.values())
     assert sum(map(len, found.values())) == 5000
     assert numbered(rows.limit(0), "year", ("key",)).count() == 0
+
+
+def test_no_requests(spark, monkeypatch):
+    t = tables(spark, companies=[company("S", "S")])
+    monkeypatch.setattr(jobs, "_tables", lambda *_: t)
+    assert jobs.requested_reports_job(spark, "").count() == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions import blank_or_null, strip_ws, when_blank
 from tillbook.operators.kpis import LAYOUTS, kpi_set_struct, metrics, with_kpi_values
 from tillbook.operators.onboarding import normalize_shops
 from tillbook.operators.periods import PERIOD_KEYS
@@ -226,6 +227,33 @@ def briefing_inputs(snapshots: DataFrame, companies: DataFrame,
     return sets.select(*PERIOD_KEYS, F.inline(payloads))
 
 
+# The adviser who reads what the others wrote, and what stands for a missing text.
+CONSULTANT, MARKET = "Consultant", "Market"
+NO_MARKET_BRIEF, NO_RESPONSE = "No market intelligence gathered.", "No response."
+
+
+def complete_briefings(inputs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Briefings with the month's market brief and, for the consultant, the other advisers' reports.
+
+    ``texts`` are written outside.  Of several for one role the latest created counts, then the
+    one with the largest name, even where its body is null.
+    """
+    month = ["company", "from_date"]
+    others = [role for role, _ in ROLE_DOMAINS if role != CONSULTANT]
+
+    def latest(role: str) -> Column:
+        # In a struct, a null body stays beside its time.
+        found = F.max(F.when(F.col("role") == role, F.struct("creation", "name", "body")))
+        return found["body"].alias(f"{role.lower()}_text")
+
+    known = texts.groupBy(*month).agg(*[latest(role) for role in (MARKET, *others)])
+    brief = F.when(~blank_or_null("market_text"), strip_ws("market_text")).otherwise(F.lit(NO_MARKET_BRIEF))
+    return inputs.join(known, month, "left").select(
+        *inputs.columns, brief.alias("market_brief"),
+        *[F.when(F.col("role") == CONSULTANT, when_blank(f"{role.lower()}_text", F.lit(NO_RESPONSE)))
+          .alias(f"{role.lower()}_report") for role in others])
+
+
 def report_history(reports: DataFrame, limit: int = 20) -> DataFrame:
     """The ``limit`` most recent finished or failed reports, ranked from 1."""
     order = [F.col("creation").desc(), F.col("company").asc()]

@@ -233,3 +233,37 @@ def daily_summary(companies: DataFrame, customers: DataFrame, invoices: DataFram
         F.col("top.item_name").alias("top_selling_item"),
         F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"),
         *BUCKET_COLUMNS)
+
+
+def entered_in_time(invoices: DataFrame) -> DataFrame:
+    """Invoices entered no later than their posting day (UTC)."""
+    return invoices.where(utc_date("creation") <= F.col("posting_date"))
+
+
+ROLLED_UP = ("total_sales", "total_invoices", "total_items_sold", "new_customers", *BUCKET_COLUMNS)
+
+
+def monthly_close_rollup(companies: DataFrame, invoices: DataFrame, summaries: DataFrame,
+                         counted: DataFrame) -> DataFrame:
+    """Stored daily summaries per trading company and month, checked against all submitted invoices.
+
+    ``counted`` names the invoices that the summaries hold, so the check goes invoice by invoice:
+    a late one is missing even where a cancelled one keeps the number the same.
+    """
+    keys = ["company", "month"]
+    trading = companies.where(~F.col("is_group")).select(F.col("name").alias("company"))
+    heads = submitted_invoices(invoices, ("name", "company", "posting_date", "grand_total"))
+    heads = heads.join(trading, "company", "left_semi").join(
+        counted.select("name", F.lit(True).alias("counted")), "name", "left")
+    sold = heads.groupBy("company", F.trunc("posting_date", "month").alias("month")).agg(
+        F.sum("grand_total").cast(MONEY).alias("monthly_sales"),
+        F.count_if(F.col("counted").isNull()).alias("missing_invoices"))
+    closed = summaries.groupBy("company", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("closed_days"), *[F.sum(c).alias(c) for c in ROLLED_UP])
+    counts = {"closed_days", "total_invoices", "total_items_sold", "new_customers"}
+    rows = sold.join(closed, keys, "left").select(*keys, *[
+        F.coalesce(c, F.lit(0)).cast("long" if c in counts else "decimal(38,2)").alias(c)
+        for c in ("closed_days", *ROLLED_UP)], "monthly_sales", "missing_invoices")
+    missing = (F.col("monthly_sales") - F.col("total_sales")).cast("decimal(38,2)")
+    return rows.select(*keys, "closed_days", *ROLLED_UP, "monthly_sales", missing.alias("missing_sales"),
+                       "missing_invoices", ((missing == 0) & (F.col("missing_invoices") == 0)).alias("matches"))

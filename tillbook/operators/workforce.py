@@ -102,3 +102,24 @@ def default_records(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     return rows.select(
         "name", F.when(blank_or_null("company"), F.col("employee_company"))
         .otherwise(F.col("company")).alias("company"))
+
+
+# Attendance statuses and their columns on the monthly sheet.
+SHEET_COLUMNS = {"Present": "present", "Absent": "absent", "Half Day": "half_day",
+                 "On Leave": "on_leave", "Work From Home": "work_from_home"}
+
+
+def attendance_sheet(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+    """Days per employee, month and status, from one submitted mark per day.
+
+    Of several marks of a day the latest created counts, then the one with the largest name.
+    Other statuses count as ``marked`` only.  Unknown employees stay, without name and company.
+    """
+    mark = F.max(F.struct("creation", "name", "status", "late_entry")).alias("mark")
+    days = attendance.where(F.col("docstatus") == SUBMITTED).groupBy("employee", "attendance_date").agg(mark)
+    sheet = days.groupBy("employee", F.trunc("attendance_date", "month").alias("month")).agg(
+        *[F.count_if(F.col("mark.status") == status).alias(column) for status, column in SHEET_COLUMNS.items()],
+        F.count_if("mark.late_entry").alias("late"), F.count(F.lit(1)).alias("marked"))
+    staff = employees.select(F.col("name").alias("employee"), "employee_name", "company")
+    return sheet.join(staff, "employee", "left").select(
+        "employee", "month", "employee_name", "company", *SHEET_COLUMNS.values(), "late", "marked")

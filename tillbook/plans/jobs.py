@@ -24,7 +24,7 @@ from tillbook.operators import (
 )
 from tillbook.operators.periods import PERIOD_KEYS
 from tillbook.plans.stores import (
-    AppendStore, DailySummaryStore, PublishedStore, name_reports, new_run_id,
+    RUN_COLUMN, AppendStore, DailySummaryStore, PublishedStore, name_reports, new_run_id,
 )
 from tillbook.schemas import DAILY_SUMMARY_COLUMNS, DAILY_SUMMARY_DDL
 from tillbook.sources import Tables, ingest_sources
@@ -255,9 +255,9 @@ def requested_reports_job(spark: SparkSession, base_dir: str, store: str | None
     target = AppendStore(spark, store or os.path.join(new_workspace(spark, "requested-reports"),
                                                       "requested_reports"), ("request",))
     requests = t.report_requests.withColumnRenamed("name", "request")
-    _append_reports(target, reports.requested_reports(target.new_rows(requests), t, created_at),
-                    ("company", "from_date", "to_date", "request"))
-    return target.read().join(requests.select("request"), "request", "left_semi").select(
+    added = _append_reports(target, reports.requested_reports(target.new_rows(requests), t, created_at),
+                            ("company", "from_date", "to_date", "request"))
+    return target.read_like(added).join(requests.select("request"), "request", "left_semi").select(
         "request", *PERIOD_KEYS, "report_status", *reports.KPI_COLUMNS, "run_duration", "error_log")
 
 
@@ -286,6 +286,12 @@ def briefing_inputs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.briefing_inputs(snapshots.snapshot_structs(t, _months(t)), t.companies)
 
 
+def complete_briefings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each adviser's briefing with the texts that others wrote for its month."""
+    return reports.complete_briefings(briefing_inputs_job(spark, base_dir),
+                                      _tables(spark, base_dir).adviser_texts)
+
+
 # -- dashboard -----------------------------------------------------------------
 
 def dashboard_job(spark: SparkSession, base_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -381,6 +387,12 @@ def attendance_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return workforce.attendance_history(t.employees, t.attendance)
 
 
+def attendance_sheet_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each employee's month in days, one mark per day."""
+    t = _tables(spark, base_dir)
+    return workforce.attendance_sheet(t.attendance, t.employees)
+
+
 def default_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return workforce.default_records(t.attendance, t.employees)
@@ -513,6 +525,34 @@ def number_documents_job(spark: SparkSession, base_dir: str, store: str | None =
     return _summary_store(spark, store).append_new(rows).select("name", "company", "date")
 
 
+def monthly_close_rollup_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Close all days that are still open, then roll the stored days up by month and check them.
+
+    Only invoices entered in time count for a day.  Their names are stored before the day is, under
+    the same run, so names of a run that stopped before it stored its days count for nothing.
+    The folder also keeps the rollup and the months that do not match, as of the last run.
+    """
+    t = _tables(spark, base_dir)
+    folder = store or new_workspace(spark, "monthly-close")
+    days = _summary_store(spark, os.path.join(folder, "daily_summaries"))
+    names = AppendStore(spark, os.path.join(folder, "counted_invoices"), ("name",))
+    run, in_time = new_run_id(), sales.entered_in_time(t.sales_invoices)
+    open_heads = sales.submitted_invoices(in_time, ("name", "company", "posting_date")).withColumnRenamed(
+        "posting_date", "date")
+    if (closed := days.read()) is not None:
+        open_heads = open_heads.join(closed.select("company", "date"), ["company", "date"], "left_anti")
+    names.append(open_heads, run)
+    closed = days.read_like(days.append_new(
+        sales.daily_summary(t.companies, t.customers, in_time, t.sales_invoice_items), run))
+    counted = names.read_like(open_heads).join(closed.select("company", "date", RUN_COLUMN), ["company", "date", RUN_COLUMN], "left_semi")
+    rollup = stored(sales.monthly_close_rollup(t.companies, t.sales_invoices, closed, counted), "rollup")
+    target = PublishedStore(spark, os.path.join(folder, "rollup"))
+    target.write("months", rollup, run)
+    target.write("mismatches", rollup.where(~F.col("matches")), run)
+    target.publish(run)
+    return rollup
+
+
 # -- shop setup ------------------------------------------------------------------------
 
 def _setup_store(spark: SparkSession, folder: str, table: str, keys) -> AppendStore:

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
 from tillbook.config import stored as stored_copy
@@ -44,6 +45,11 @@ class AppendStore:
                 raise
             return None
 
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """All stored rows with their run, where ``rows`` tells the columns; none where all runs wrote nothing."""
+        schema = StructType([*rows.schema, StructField(RUN_COLUMN, StringType())])
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def new_rows(self, rows: DataFrame) -> DataFrame:
         """Rows whose key is not stored yet (and one row per key among them)."""
         stored = self.read()
