@@ -193,3 +193,28 @@ def test_invoices_after_the_last_close_are_summarised_or_reported(spark):
     assert sums == {("S", d1): 105, ("T", d1): 7, ("S", d2): 10}
     assert DailyCloseStream(spark, base, work).missed().count() == 0
     assert jobs.stream_daily_close_job(spark, base).where(F.col("date") == d3).count() == 1
+
+
+def data_files(folder):
+    return [os.path.join(path, name) for path, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_logs_have_a_file_per_day_and_closed_days_are_archived(spark, small_dir):
+    work, incoming = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="feed-")
+    invoices = read_table(spark, small_dir, "sales_invoices").dropDuplicates(["name"])
+    counted = invoices.where((F.col("docstatus") == 1) & (utc_date("creation") <= F.col("posting_date")))
+    invoices.repartition(6).write.mode("append").parquet(incoming)
+    stream = DailyCloseStream(spark, small_dir, work)
+    stream.start(stream.feed(incoming)).awaitTermination()
+    days = counted.select("posting_date").distinct().count()
+    assert len(data_files(stream.log_dir)) == days  # not one per task and day
+    stream.close_ready()
+    archived = stream.archived()
+    last = archived.agg(F.max("posting_date")).first()[0]
+    assert archived.count() == counted.where(F.col("posting_date") <= last).count()
+    assert len(data_files(stream.archive_dir)) + len(data_files(stream.log_dir)) == days
+    # A restart closes what is still open, from the log alone.
+    again = DailyCloseStream(spark, small_dir, work)
+    again.start(again.feed(incoming)).awaitTermination()
+    again.close_all()
+    assert rows_of(again.summaries()) == rows_of(counted_summary(spark, small_dir))

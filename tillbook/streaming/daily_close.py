@@ -16,6 +16,10 @@ batch job's operators and appends it to the daily_summaries store, where a
 (company, date) already stored is skipped.  Invoices that arrive after their day
 was closed or their (company, date) was stored are written to ``missed``, so that
 none is lost silently.
+
+A batch is dealt by day before it is written, so it leaves a file per day, and more
+only where a day is large.  When days are closed, their invoices move from the
+folders of all batches into one of closed days.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from tillbook.plans.stores import DailySummaryStore
 from tillbook.schemas import table_schema
 from tillbook.sources import read_table
 
+LOG_SCHEMA = ("name STRING, company STRING, customer STRING, posting_date DATE, creation TIMESTAMP, "
+              "docstatus INT, grand_total DECIMAL(18,2), payment_method STRING, batch_id BIGINT")
 LOG_COLUMNS = ("name", "company", "customer", "posting_date", "creation", "docstatus",
                "grand_total", "payment_method")
 
@@ -47,6 +53,11 @@ def invoice_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(table_schema("sales_invoices")).parquet(path)
 
 
+def write_by_day(rows: DataFrame, day: str, folder: str) -> None:
+    """Write rows into a folder per day: one file each, and more only where a day is large."""
+    rows.hint("rebalance", day).write.mode("overwrite").partitionBy(day).parquet(folder)
+
+
 class DailyCloseStream:
     """Wires the invoice feed to the daily_summaries store under ``work_dir``.
 
@@ -60,6 +71,8 @@ class DailyCloseStream:
         self.progress_dir = os.path.join(work_dir, "entry_progress")
         self.closed_dir = os.path.join(work_dir, "closed_days")
         self.missed_dir = os.path.join(work_dir, "missed_invoices")
+        self.archive_dir = os.path.join(work_dir, "closed_invoices")
+        self._logged: set[str] = set()  # batch folders that this run wrote
         self.allowed_delay = allowed_delay
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.store = DailySummaryStore(spark, os.path.join(work_dir, "daily_summaries"))
@@ -84,12 +97,12 @@ class DailyCloseStream:
     def _record(self, day, folder: str) -> None:
         self.spark.createDataFrame([(day,)], "day DATE").coalesce(1).write.mode("overwrite").parquet(folder)
 
+    def _log(self) -> DataFrame:
+        return self._read(self.log_dir, LOG_SCHEMA)
+
     def close(self, date_from, date_to) -> DataFrame:
         """Summarise days [date_from, date_to] from the log and append the new ones."""
-        log = self._read(self.log_dir, ", ".join([
-            "name STRING", "company STRING", "customer STRING", "posting_date DATE",
-            "creation TIMESTAMP", "docstatus INT", "grand_total DECIMAL(18,2)",
-            "payment_method STRING", "batch_id BIGINT"]))
+        log = self._log()
         rows = daily_summary(
             read_table(self.spark, self.base_dir, "companies"),
             read_table(self.spark, self.base_dir, "customers"),
@@ -101,8 +114,9 @@ class DailyCloseStream:
         counted = batch.where(
             (F.col("docstatus") == 1) & (utc_date("creation") <= F.col("posting_date"))
         ).select(*LOG_COLUMNS)
-        (counted.write.mode("overwrite").partitionBy("posting_date")
-         .parquet(os.path.join(self.log_dir, f"batch_id={batch_id}")))
+        folder = os.path.join(self.log_dir, f"batch_id={batch_id}")
+        write_by_day(counted, "posting_date", folder)
+        self._logged.add(folder)
         late = self._too_late(counted)
         if late is not None:
             late.write.mode("overwrite").parquet(os.path.join(self.missed_dir, f"batch_id={batch_id}"))
@@ -133,7 +147,29 @@ class DailyCloseStream:
         ready = newest - timedelta(days=1 + self.allowed_delay)
         if closed is None or ready > closed:
             self.close(None if closed is None else closed + timedelta(days=1), ready)
+            done = self._log().where(F.col("posting_date") <= F.lit(ready))
+            if closed is not None:
+                done = done.where(F.col("posting_date") > F.lit(closed))
+            write_by_day(done, "posting_date", os.path.join(self.archive_dir, f"through={ready}"))
             self._record(ready, os.path.join(self.closed_dir, f"through={ready}"))
+            self._clear_log(ready)
+
+    def _clear_log(self, through) -> None:
+        """Delete the log of closed days, now archived, from the batch folders of this run.
+
+        Folders of earlier runs stay.  No close reads a closed day again, so what is left does no harm.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        for folder in self._logged:
+            files = path(folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
+            for day in files.listStatus(path(folder)):
+                name, _, value = day.getPath().getName().partition("=")
+                if name == "posting_date" and value <= through.isoformat():
+                    files.delete(day.getPath(), True)
+
+    def archived(self) -> DataFrame:
+        """The invoices of closed days."""
+        return self._read(self.archive_dir, LOG_SCHEMA)
 
     def missed(self) -> DataFrame:
         """Invoices that arrived after their day was closed (a replayed invoice of a closed day is among them)."""

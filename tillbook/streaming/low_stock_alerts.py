@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.functions import utc_date
 from tillbook.operators.inventory import low_stock_digest
 from tillbook.sources import read_table
-from tillbook.streaming.daily_close import invoice_stream
+from tillbook.streaming.daily_close import invoice_stream, write_by_day
 
 ALERT_SCHEMA = (
     "invoice STRING, company STRING, first_items ARRAY<STRUCT<item_code: STRING, "
@@ -64,8 +64,7 @@ class LowStockAlertStream:
         # The digest has at most one row, so this attaches it without a shuffle.
         out = fresh.crossJoin(F.broadcast(digest)).select(
             "invoice", "company", "first_items", "more_count", "entry_date")
-        (out.write.mode("overwrite").partitionBy("entry_date")
-         .parquet(os.path.join(self.alerts_dir, f"batch_id={batch_id}")))
+        write_by_day(out, "entry_date", os.path.join(self.alerts_dir, f"batch_id={batch_id}"))
 
     def start(self, feed: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
         writer = ((feed if feed is not None else self.feed()).writeStream
