@@ -146,6 +146,12 @@ def test_licence_notices(spark):
     assert found == {0: ["Apache-2.0"], 1: [], 2: [], 3: ["MIT"]}
 
 
+BSD_CONDITIONS = """Copyright (c) 2024, A
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
 GNU_NOTICE = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
 
 
@@ -160,6 +166,17 @@ GNU_NOTICE = "This program is free software; you can redistribute it and/or modi
         ("We wrote this in a long winter for all of our friends. Released under the MIT License. Tell us how you like it.", "MIT"),
         ("Copyright 2024 A. Released under the MIT License.", "MIT"),
         ("Copyright 2024 A, licensed under GPLv3", "GPL-3.0"),
+        ("// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("                Apache License\n          Version 2.0, January 2004\n       http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS", "Apache-2.0"),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nCopyright (C) 1989", "GPL-2.0"),
+        (BSD_CONDITIONS, "BSD-2-Clause"),
+        (BSD_CONDITIONS + "\n\n3. Neither the name of Some University nor the names of its contributors may be used to endorse or promote products derived "
+         "from this software without specific prior written permission.", "BSD-3-Clause"),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above\n"
+         "copyright notice and this permission notice appear in all copies.", "ISC"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This project is licensed under the Eclipse Public License 2.0.", "EPL-2.0"),
     ],
 )
 def test_related_licences_and_notices_inside_lines(text, license):
@@ -182,3 +199,38 @@ def test_tokens_beside_clashing_columns(spark):
     tokens = packing.tokenize(table, os.path.join(VOCABULARIES, "word_bpe_49k.json"), 2)
     assert tokens.columns == ["doc_id", "a.b", "ids"] and len(tokens.first().ids) == 12
     assert packing.cut(tokens.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", ["This project is not licensed under the MIT License.", "It isn't released under the MIT License.", "SPDX-License-Identifier: Own-1.0"])
+def test_denied_and_unknown_licences(text):
+    assert license_scan.Scanner(license_scan.TEMPLATES, license_scan.LEAST).find(text) == []
+
+
+def test_licences_beside_clashing_columns(spark):
+    notice = "Licensed under the MIT License."
+    table = spark.createDataFrame([(1, notice, "x", "y", "z"), (1, notice, "x", "y", "z"), (2, None, None, None, None)], "doc_id long, text string, found string, Licenses string, dice string")
+    found = license_scan.matches(license_scan.scan(table))
+    assert found.columns == ["doc_id", "found", "license", "dice", "notice"]
+    assert [tuple(r)[:4] for r in found.collect()] == [(1, "x", "MIT", 1.0)] * 2
+    assert license_scan.scan(table.limit(0)).count() == 0
+
+
+def test_texts_like_no_labelled_one_are_neutral(spark):
+    docs = rows(spark, ["good words here", "bad bad bad bad", "", None])
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 1)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality_classifier.score(docs, quality_classifier.fit(docs, labels)).collect()}
+    assert scores[2] == scores[3] == 0.5 and scores[0] > 0.5 > scores[1]
+
+
+@pytest.mark.parametrize("element", ["article", "div", "section"])
+def test_main_text_needs_no_article(element):
+    row = "<tr><td>Tin | 12 | 30</td><td>Copper | 9</td></tr>"
+    page = f"<nav><a href=/>Home</a></nav><{element}><h1>Top</h1><p>{PARAGRAPH}</p><table>{row}</table><p>End.</p></{element}><ul><li><a href=/a>Read more of this elsewhere</a></li></ul><footer>By us</footer>"
+    assert html_extraction.main_text(page) == f"Top\n{PARAGRAPH}\nTin | 12 | 30\nCopper | 9\nEnd."
+    assert html_extraction.main_text(f"<nav>Home</nav><{element}><p>Tin, copper.</p></{element}><footer>By us</footer>") == "Tin, copper."
+
+
+def test_large_pages_take_linear_time():
+    cells = html_extraction.main_text("<table>" + "<tr><td>ab</td></tr>" * 50_000)
+    assert cells.count("ab") == 50_000
+    assert html_extraction.main_text("<div>" * 50_000 + "</span></p>" * 50_000 + PARAGRAPH) == PARAGRAPH

@@ -1,17 +1,19 @@
 """Main text of web pages by two passes of rules over their text blocks.
 
 The first pass decides each block by the density of stop words, its length and the density of
-links, within what the page's own elements say about it.  The second pass takes blocks that are
-too short to decide for main text where their nearest decided neighbour on either side is.
+links; elements such as articles and menus are hints that come before these.  The second pass takes
+blocks that the first one leaves open for main text where the nearest decided one on either side is.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -74,20 +76,18 @@ class Block:
     text: str = ""
 
     def decide(self) -> bool | None:
-        """True for main text, False for the rest of a page, None where the block is too short to tell."""
+        """True for main text, False for the rest of a page, None where the block alone does not tell."""
         if self.aside:
             return False
-        words = WORDS.findall(self.text.lower())
-        if self.linked > LINKED * len(self.text) and not self.main:
-            return False
         if self.main:
-            return True if len(self.text) >= SHORT or len(words) < 2 else None
-        density = sum(w in STOP for w in words) / max(1, len(words))
+            return True
+        if self.linked > LINKED * len(self.text):
+            return False
         if len(self.text) < SHORT:
             return None
-        if density >= MANY_STOP_WORDS or (density >= FEW_STOP_WORDS and len(self.text) >= LONG):
-            return True
-        return None if density >= FEW_STOP_WORDS else False
+        words = WORDS.findall(self.text.lower())
+        density = sum(w in STOP for w in words) / max(1, len(words))
+        return True if density >= (FEW_STOP_WORDS if len(self.text) >= LONG else MANY_STOP_WORDS) else None
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -99,21 +99,22 @@ def main_text(html: str | None) -> str:
     """Main blocks in page order, one per line, with single spaces and decoded character references."""
     blocks = _blocks(html or "")
     decided = [b.decide() for b in blocks]
-    return "\n".join(b.text for i, b in enumerate(blocks) if (decided[i] if decided[i] is not None else _inherited(i, blocks, decided)))
+    if True not in decided:  # the undecided blocks are all the text that there is
+        decided = [own is None for own in decided]
+    before, after = _nearest(decided), _nearest(decided[::-1])[::-1]
+    kept = [any(near) if own is None else own for own, *near in zip(decided, before, after, strict=True)]
+    return "\n".join(b.text for b, keep in zip(blocks, kept, strict=True) if keep)
 
 
-def _inherited(i: int, blocks: list[Block], decided: list[bool | None]) -> bool:
-    """True next to main text, such as a headline after the menu or a last line before the footer, and in an article."""
-    if blocks[i].main:
-        return True
-    before = next((d for d in reversed(decided[:i]) if d is not None), False)
-    after = next((d for d in decided[i + 1 :] if d is not None), False)
-    return before or after
+def _nearest(decided: list[bool | None]) -> list[bool]:
+    """For each block, the last decision up to it; False where there is none."""
+    return list(accumulate(decided, lambda last, own: last if own is None else own, initial=False))[1:]
 
 
 def _blocks(html: str) -> list[Block]:
     blocks, parts = [Block(None, False, False)], []
     open_tags: list[tuple[str, Part | None, bool, bool]] = []  # name, and what a block in it has
+    still_open: Counter[str] = Counter()
     at, in_link = 0, 0
     while at < len(html):
         tag = MARKUP.search(html, at)
@@ -138,18 +139,24 @@ def _blocks(html: str) -> list[Block]:
                 blocks[-1].parts.append(" ")
             continue
         if tag[1]:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
-            del open_tags[len(open_tags) if depth is None else depth :]
+            while still_open[name]:  # closes what is open within it, too
+                still_open[open_tags[-1][0]] -= 1
+                if open_tags.pop()[0] == name:
+                    break
         elif name not in VOID:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()  # a paragraph ends where the next one starts
+                still_open["p"] -= 1
             _, part, main, article = open_tags[-1] if open_tags else ("", None, False, False)
-            kind, named = _aside_kind(name, " ".join(x for m in NAMES.findall(tag[3]) for x in m), main)
+            kind, named = _aside_kind(name, " ".join(x for m in NAMES.findall(tag[3]) for x in m) if tag[3] else "", main)
             if kind:
                 part, article = Part(kind, named, part), False
                 parts.append(part)
             open_tags.append((name, part, main or name in MAIN, article or name in MAIN))
+            still_open[name] += 1
             in_link = 0
+        if not blocks[-1].parts:
+            blocks.pop()  # nothing stands between two boundaries
         blocks.append(Block(*(open_tags[-1][1:] if open_tags else (None, False, False))))
     for block in blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())

@@ -25,9 +25,10 @@ COPYRIGHT = re.compile(
     r"^\s*(?:copyright|©|\(c\)).*?(?=[\s.,;]+(?:this|licen[cs]ed|released|distributed|available|published|permission|redistribution)\b|$)", re.I | re.M)
 #: Spellings of one thing: v2.0 and 2, GPLv3 and GPL 3, Non-Commercial and NonCommercial.
 SPELLINGS = [(re.compile(r"(?:\b|(?<=gpl))v\.?\s?(?=\d)"), " "), (re.compile(r"(?<=\d)\.0\b(?!\.\d)"), ""),
-             (re.compile(r"\b(non|share|no)[- ](?=commercial|alike|deriv)"), r"\1"), (re.compile(r"\bnoderivs\b"), "noderivatives")]
-#: Words, and words after another one, that tell related licences apart.
-VARIANTS = {"affero", "agpl", "lesser", "lgpl", "library", "noncommercial", "sharealike", "noderivatives"}
+             (re.compile(r"\b(non|share|no)[- ](?=commercial|alike|deriv)"), r"\1"), (re.compile(r"\bnoderivs\b"), "noderivatives"),
+             (re.compile(r"\bspdx-license-identifier:"), "spdx ")]
+#: Words, and words after another one, that tell related licences apart, or a notice from its denial.
+VARIANTS = {"not", "isn", "affero", "agpl", "lesser", "lgpl", "library", "noncommercial", "sharealike", "noderivatives"}
 VARIANT_PAIRS = {("by", "nc"), ("by", "sa"), ("by", "nd"), ("nc", "sa"), ("nc", "nd")}
 #: Words of notices that many other texts have too, be it within longer words.
 COMMON = frozenset(STOP_WORDS) | {"this", "under", "work", "project", "version", "terms", "source", "general", "public", "program", "following", "nc", "nd", "sa"}
@@ -39,6 +40,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
     "MIT": (
         "Released under the MIT License.",
@@ -53,18 +55,23 @@ NOTICES = {
             f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
             f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title} as published by "
             f"the Free Software Foundation, version {version}.",
+            f"GNU {title} Version {version}, {date}",
+            f"SPDX-License-Identifier: {name}-or-later",
         )
-        for name, title, version in (
-            ("GPL-3.0", "General Public License", "3"),
-            ("GPL-2.0", "General Public License", "2"),
-            ("AGPL-3.0", "Affero General Public License", "3"),
-            ("LGPL-3.0", "Lesser General Public License", "3"),
-            ("LGPL-2.1", "Lesser General Public License", "2.1"),
-            ("LGPL-2.0", "Library General Public License", "2"),
+        for name, title, version, date in (
+            ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+            ("GPL-2.0", "General Public License", "2", "June 1991"),
+            ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+            ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+            ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+            ("LGPL-2.0", "Library General Public License", "2", "June 1991"),
         )
     },
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
+    ),
+    "BSD-2-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ),
     "MPL-2.0": (
@@ -72,6 +79,12 @@ NOTICES = {
         "You can obtain one at http://mozilla.org/MPL/2.0/.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",),
     "CC0-1.0": ("This work is dedicated to the public domain under CC0 1.0 Universal.",),
 }
 #: How texts call the licences.
@@ -85,6 +98,9 @@ NAMES = {
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPL 2.1"),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
+    "ISC": ("ISC License",),
+    "Unlicense": ("Unlicense",),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "EPL 2.0"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
     **{
         f"CC-{short}-{version}": (f"CC {short} {version}", f"Creative Commons {title} {version} {scope} License", f"Creative Commons {title} {version} License")
@@ -109,7 +125,9 @@ def _stated(name: str) -> list[str]:
     return [f"{start} {article}{name}." for start in starts for article in articles]
 
 
-TEMPLATES = {license: (*(t for name in NAMES.get(license, ()) for t in _stated(name)), *NOTICES.get(license, ())) for license in NAMES | NOTICES}
+#: A licence whose text has all conditions of another one and more.
+EXTENDS = {"BSD-3-Clause": "BSD-2-Clause"}
+TEMPLATES = {license: (f"SPDX-License-Identifier: {license}", *(t for name in NAMES.get(license, ()) for t in _stated(name)), *NOTICES.get(license, ())) for license in NAMES | NOTICES}
 
 
 def scan(docs: DataFrame, text: str = "text", least: float = LEAST, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
@@ -130,7 +148,9 @@ def scan(docs: DataFrame, text: str = "text", least: float = LEAST, templates: d
 
 def matches(scanned: DataFrame) -> DataFrame:
     """One row per scanned row and licence found in it."""
-    return scanned.select(*[c for c in scanned.columns if c != "licenses"], F.explode("licenses").alias("found")).select("*", "found.*").drop("found")
+    replaced = {"licenses", "license", "dice", "notice"}
+    others = [F.col(f"`{c}`") for c in scanned.columns if c.lower() not in replaced]
+    return scanned.select(*others, F.inline("licenses"))
 
 
 class Scanner:
@@ -155,6 +175,8 @@ class Scanner:
             name, dice = self.match(part)
             if name and dice > best.get(name, {"dice": 0})["dice"]:
                 best[name] = {"license": name, "dice": dice, "notice": part.strip()}
+        for name in best.keys() & EXTENDS.keys():
+            best.pop(EXTENDS[name], None)
         return sorted(best.values(), key=lambda m: (-m["dice"], m["license"]))
 
     def match(self, part: str) -> tuple[str | None, float]:

@@ -48,7 +48,8 @@ class Space:
         weight = np.maximum(np.take_along_axis(similar, near, axis=1).astype(float), 0.01) ** 8
         balance = 1 / np.maximum(np.bincount(self.labels, minlength=2), 1)
         weight = weight * balance[self.labels[near]]
-        return (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
+        share = (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
+        return np.where(similar.max(axis=1) > 0, share, 0.5)
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", examples: int = EXAMPLES) -> Space | None:
@@ -63,7 +64,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     found = derive(drawn, text, "terms array<int>, counts array<int>", lambda: lambda texts: list(zip(*[_sparse(t) for t in texts], strict=True)) or [[], []]).collect()
     if not found:
         return None
-    found.sort(key=lambda r: (r["label"], r["order"], r["terms"]))
+    found.sort(key=lambda r: (r["order"], r["terms"]))  # of equal neighbours, neither label comes first
     counts = np.zeros((len(found), TERMS + EXTRA), np.float32)
     for row, example in zip(counts, found, strict=True):
         row[example["terms"]] = example["counts"]
@@ -77,8 +78,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 def score(docs: DataFrame, space: Space | None, text: str = "text") -> DataFrame:
     """The rows with `score` in place of their text: how far the neighbours have label 1, from 0 to 1.
 
-    Null and empty texts are scored like any other, as texts without terms.  Without a
-    space (no labelled text at all) every score is 0.5.
+    A text that resembles no labelled one, such as a null or empty text, scores 0.5, and so does
+    every text without a space (no labelled text at all).
     """
     shared = docs.sparkSession.sparkContext.broadcast(space)
 
