@@ -31,6 +31,6 @@ def test_buyer_counts_equal_brute_force(spark):
     firsts = spark.createDataFrame(DAYS, "company string, first_date date, customer bigint")
     got = {tuple(r)[:3]: tuple(r)[3:] for r in customer_growth_of(periods, firsts).collect()}
     for c, a, b in PERIODS:
-        until = [d for x, d, _ in DAYS if x == c and d and d <= b]
-        before = [d for d in until if d < a]
-        assert got[c, a, b] == (len(before), len(until), len(until) - len(before))
+        until = sum(x == c and d is not None and d <= b for x, d, _ in DAYS)
+        before = sum(x == c and d is not None and d < a for x, d, _ in DAYS)  # counted on its own, even if b is earlier
+        assert got[c, a, b] == (before, until, max(0, until - before))
