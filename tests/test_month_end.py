@@ -91,3 +91,25 @@ def test_payloads_stay_as_they_are(spark, small_dir):
     keys = ["company", "from_date", "to_date", "role", "payload"]
     plain = {tuple(r) for r in jobs.briefing_inputs_job(spark, small_dir).select(*keys).collect()}
     assert {tuple(r) for r in jobs.complete_briefings_job(spark, small_dir).select(*keys).collect()} == plain
+
+
+def test_typed_attendance_is_recorded_once(spark, small_dir):
+    store = tempfile.mkdtemp(prefix="typed-")
+    first = {r["request"]: tuple(r) for r in jobs.import_attendance_job(spark, small_dir, store).collect()}
+    again = {r["request"]: tuple(r) for r in jobs.import_attendance_job(spark, small_dir, store).collect()}
+    drafts = PublishedStore(spark, store).every("attendance")
+    assert first == again and drafts.count() == sum(r[-1] == "accepted" for r in first.values()) > 0
+    assert drafts.select("employee", "attendance_date").distinct().count() == drafts.count()
+
+
+def test_a_refused_request_does_not_block_the_next(spark):
+    def ask(name, employee, status, minute, day=DAY):
+        return {"name": name, "employee": employee, "status": status, "attendance_date": day, "company": " ",
+                "creation": dt.datetime(2025, 7, 8, 9, minute, tzinfo=dt.timezone.utc)}
+
+    # Requests made up for the test.
+    asked = [ask("1", "E", "present", 0), ask("3", "E", " ", 1), ask("2", "E", "Absent", 1), ask("4", "E", None, 0, None), ask("5", None, "Absent", 0)]
+    staff = table(spark, "employees", [{"name": "E", "employee_name": "Abebe", "company": "S", "status": "Left"}])
+    rows = {r["request"]: r for r in workforce.import_attendance(table(spark, "attendance_requests", asked), staff, table(spark, "attendance", [])).collect()}
+    assert {k: r["outcome"] for k, r in rows.items()} == {"1": "invalid status", "2": "accepted", "3": "repeated", "4": "accepted", "5": "unknown employee"}
+    assert (rows["4"]["attendance_date"], rows["4"]["status"], rows["4"]["company"]) == (dt.date(2025, 7, 8), "Present", "S")

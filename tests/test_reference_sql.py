@@ -7,7 +7,7 @@ from tillbook.plans import jobs
 
 from tests.oracle import assert_matches_sql
 
-ORDERED = {"customer_report"}
+ORDERED = {"customer_report", "shop_customer_report"}
 
 
 @pytest.mark.parametrize("name", reference_sql_names())

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import blank_or_null
+from tillbook.functions import blank_or_null, utc_date
 
 ACTIVE = "Active"
 # Statuses the bulk marker accepts.
@@ -123,3 +123,29 @@ def attendance_sheet(attendance: DataFrame, employees: DataFrame) -> DataFrame:
     staff = employees.select(F.col("name").alias("employee"), "employee_name", "company")
     return sheet.join(staff, "employee", "left").select(
         "employee", "month", "employee_name", "company", *SHEET_COLUMNS.values(), "late", "marked")
+
+
+def import_attendance(requests: DataFrame, employees: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Attendance as staff typed it, with gaps filled and an ``outcome`` per request.
+
+    The day defaults to that of entry (UTC), the status to 'Present' and the company to the employee's.
+    Of several usable requests for one employee and day the first entered is accepted.
+    """
+    staff = employees.select(F.col("name").alias("employee"), "employee_name",
+                             F.col("company").alias("_own"), F.lit(True).alias("_known"))
+    day = ["employee", "attendance_date"]
+    taken = marked(attendance).distinct().withColumn("_taken", F.lit(True))
+    rows = requests.withColumnRenamed("name", "request").withColumns({
+        "attendance_date": F.coalesce("attendance_date", utc_date("creation")),
+        "status": F.when(blank_or_null("status"), F.lit("Present")).otherwise(F.col("status"))})
+    rows = rows.join(staff, "employee", "left").join(taken, day, "left")
+    refusal = (F.when(F.col("_known").isNull(), F.lit("unknown employee"))
+               .when(~F.col("status").isin(*SHEET_COLUMNS), F.lit("invalid status"))
+               .when(F.col("_taken"), F.lit("already marked")))
+    rows = rows.withColumn("_refusal", refusal)
+    first = rows.where("_refusal is null").groupBy(*day).agg(F.min(F.struct("creation", "request")).alias("_first"))
+    repeated = F.when(F.col("request") != F.col("_first.request"), F.lit("repeated"))
+    company = F.when(blank_or_null("company"), F.col("_own")).otherwise(F.col("company"))
+    return rows.join(first, day, "left").select(
+        "request", "employee", "employee_name", "attendance_date", "status", company.alias("company"),
+        F.coalesce("_refusal", repeated, F.lit("accepted")).alias("outcome"))

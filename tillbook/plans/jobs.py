@@ -42,6 +42,8 @@ LAST_MONTH = date(2025, 7, 1)
 ATTENDANCE_DATE = date(2025, 6, 30)
 YEAR_FROM = date(2024, 7, 8)
 SALES_PACE_FROM = date(2025, 6, 8)
+# The shop whose customers are reported unless another one is named.
+REPORT_SHOP = "Lemlem Mini Market PLC"
 
 
 def _tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -119,6 +121,11 @@ def customer_report_job(spark: SparkSession, base_dir: str, company: str | None
     return customers.customer_report(t.customers, t.sales_invoices, company)
 
 
+def shop_customer_report_job(spark: SparkSession, base_dir: str, company: str = REPORT_SHOP) -> DataFrame:
+    """What each enabled customer bought and owes at one shop."""
+    return customer_report_job(spark, base_dir, company)
+
+
 def customer_report_total_job(spark: SparkSession, base_dir: str, company: str | None = None) -> DataFrame:
     t = _tables(spark, base_dir)
     return customers.customer_report_total(t.customers, t.sales_invoices, company)
@@ -437,6 +444,31 @@ def accept_attendance_job(spark: SparkSession, base_dir: str, requests: DataFram
     return target.append_new(drafts)
 
 
+def import_attendance_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Record the attendance requests not judged yet, and return the outcome of all at hand.
+
+    The store keeps accepted requests as drafts in ``attendance`` and every outcome in ``decisions``.
+    Both are published in one step, and earlier drafts count as marks.
+    """
+    t = _tables(spark, base_dir)
+    target = PublishedStore(spark, store or new_workspace(spark, "attendance-import"))
+    drafts, decided = target.every("attendance"), target.every("decisions")
+    marks, asked = t.attendance.select("employee", "attendance_date", "docstatus"), t.attendance_requests
+    if drafts is not None:
+        marks = marks.unionByName(drafts.select(*marks.columns))
+    fresh = asked if decided is None else asked.join(decided.select(F.col("request").alias("name")), "name", "left_anti")
+    judged = stored(workforce.import_attendance(fresh, t.employees, marks), "attendance-requests")
+    run = new_run_id()
+    target.write("attendance", judged.where("outcome = 'accepted'").select(
+        F.col("request").alias("name"), "employee", "employee_name", "company", "attendance_date", "status",
+        F.lit(workforce.DRAFT).alias("docstatus")), run)
+    target.write("decisions", judged, run)
+    target.publish(run)
+    if decided is None:
+        return judged
+    return judged.unionByName(decided.join(asked.select(F.col("name").alias("request")), "request", "left_semi"))
+
+
 # -- setup and invoicing -----------------------------------------------------------------
 
 def normalize_shops_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,6 +78,9 @@ TABLE_DDL |= {
     "report_requests": (
         "name STRING, company STRING, from_date DATE, to_date DATE, overrides STRING, "
         "creation TIMESTAMP"),
+    "attendance_requests": (
+        "name STRING, employee STRING, attendance_date DATE, status STRING, company STRING, "
+        "creation TIMESTAMP"),
     "adviser_texts": (
         "name STRING, company STRING, from_date DATE, role STRING, body STRING, "
         "creation TIMESTAMP"),
