@@ -200,3 +200,58 @@ def customer_growth_of(periods: DataFrame, firsts: DataFrame) -> DataFrame:
         "company", "from_date", "to_date", "customers_start", "customers_end",
         F.greatest(F.col("customers_end") - F.col("customers_start"), F.lit(0)).cast("long")
         .alias("new_customers"))
+
+
+# Columns of the collection list by the age in days at which each ends; None is open.
+AGE_LIMITS = {"due_0_30": 30, "due_31_60": 60, "due_61_90": 90, "due_over_90": None}
+
+
+def credit_ageing(customers: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
+    """What each customer owes each shop, split by the days since the invoices were posted.
+
+    Only positive balances count; they are never netted with credit notes.  Invoices posted after
+    ``as_of`` are in the youngest column, and those without a customer form one row per shop.
+    """
+    unpaid = submitted_invoices(invoices, ("name", "company", "customer", "posting_date", "outstanding_amount"),
+                                F.col("outstanding_amount") > 0)
+    age, columns, above = F.datediff(F.lit(as_of), "posting_date"), [], None
+    for name, limit in AGE_LIMITS.items():
+        inside = F.lit(True) if above is None else age > above
+        inside = inside if limit is None else inside & (age <= limit)
+        due = F.sum(F.when(inside, F.col("outstanding_amount")))
+        columns.append(F.coalesce(due, F.lit(0)).cast(MONEY).alias(name))
+        above = limit
+    owed = unpaid.groupBy("company", "customer").agg(
+        *columns, F.sum("outstanding_amount").cast("decimal(38,2)").alias("total_due"),
+        F.count(F.lit(1)).alias("unpaid_invoices"), F.min("posting_date").alias("oldest_invoice"))
+    people = customers.select(F.col("name").alias("customer"), "customer_name", F.col("mobile_no").alias("phone"))
+    return owed.join(people, "customer", "left").select(
+        "company", "customer", "customer_name", "phone", *AGE_LIMITS, "total_due", "unpaid_invoices", "oldest_invoice")
+
+
+def customer_retention(invoices: DataFrame, first_month, last_month) -> DataFrame:
+    """How many buyers of each first month come back to the shop in every later month, and for how much.
+
+    Buyers are reduced to one row per shop and month before their first month is found.  Months
+    without purchases have a row too.
+    """
+    first, last = F.trunc(F.lit(first_month), "month"), F.trunc(F.lit(last_month), "month")
+    heads = submitted_invoices(invoices, ("name", "company", "customer", "posting_date", "grand_total"),
+                               is_buyer() & F.col("posting_date").between(first, F.last_day(last)))
+    months = heads.groupBy("company", "customer", F.trunc("posting_date", "month").alias("month")).agg(
+        F.sum("grand_total").alias("sales"))
+    buyer = Window.partitionBy("company", "customer")
+    active = months.withColumn("cohort", F.min("month").over(buyer)).groupBy("company", "cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("sales").alias("sales"))
+    # Everyone buys in their first month, so its count is the size of the cohort.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "sales"))))
+    sizes = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active")))
+    cohorts = active.groupBy("company", "cohort").agg(sizes.alias("cohort_size"), by_month.alias("bought"))
+    rows = cohorts.select("company", "cohort", "cohort_size", "bought",
+                          F.posexplode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month"))
+    found = F.try_element_at("bought", F.col("month"))
+    count = F.coalesce(found["active"], F.lit(0))
+    return rows.select(
+        "company", "cohort", "months_since", "cohort_size", count.alias("active_customers"),
+        (count / F.col("cohort_size")).alias("retention"),
+        F.coalesce(found["sales"], F.lit(0)).cast(MONEY).alias("sales"))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from tillbook.config import new_workspace, stored
 from tillbook.operators import (
-    customers, dashboard, inventory, invoicing, kpis, ledger, onboarding, periods, quality,
-    reports, sales, snapshots, workforce,
+    baskets, customers, dashboard, forecasts, inventory, invoicing, kpis, ledger, onboarding,
+    periods, quality, reports, sales, snapshots, tax_returns, workforce,
 )
 from tillbook.operators.periods import PERIOD_KEYS
 from tillbook.plans.stores import (
@@ -42,6 +42,7 @@ LAST_MONTH = date(2025, 7, 1)
 ATTENDANCE_DATE = date(2025, 6, 30)
 YEAR_FROM = date(2024, 7, 8)
 SALES_PACE_FROM = date(2025, 6, 8)
+FORECAST_CUT_OFF = date(2025, 6, 7)
 # The shop whose customers are reported unless another one is named.
 REPORT_SHOP = "Lemlem Mini Market PLC"
 
@@ -99,6 +100,23 @@ def daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                t.sales_invoice_items)
 
 
+def items_bought_together_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of items that share baskets; the item sets are stored once for pairs and single items."""
+    t = _tables(spark, base_dir)
+    return baskets.items_bought_together(stored(baskets.item_sets(t.sales_invoices, t.sales_invoice_items), "item-sets"))
+
+
+def sales_tax_return_job(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Store the monthly tax returns and the invoices that lack tax, as of this run, and return the returns."""
+    t = _tables(spark, base_dir)
+    target = PublishedStore(spark, store or new_workspace(spark, "tax-returns"))
+    run = new_run_id()
+    target.write("returns", tax_returns.sales_tax_return(t.companies, t.sales_invoices), run)
+    target.write("untaxed_invoices", tax_returns.untaxed_invoices(t.companies, t.sales_invoices), run)
+    target.publish(run)
+    return target.latest("returns")
+
+
 # -- customers -----------------------------------------------------------------
 
 def customer_credit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,6 +168,16 @@ def customer_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.customer_growth(_months(t), t.sales_invoices)
 
 
+def credit_ageing_job(spark: SparkSession, base_dir: str, as_of: date = AS_OF) -> DataFrame:
+    t = _tables(spark, base_dir)
+    return customers.credit_ageing(t.customers, t.sales_invoices, as_of)
+
+
+def customer_retention_job(spark: SparkSession, base_dir: str, first_month: date = FIRST_MONTH,
+                           last_month: date = LAST_MONTH) -> DataFrame:
+    return customers.customer_retention(_tables(spark, base_dir).sales_invoices, first_month, last_month)
+
+
 # -- ledger and balances ---------------------------------------------------------
 
 def ledger_postings_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,6 +411,22 @@ def restock_list_job(spark: SparkSession, base_dir: str, sold_from: date = SALES
                                   t.sales_invoice_items, t.purchase_invoices, sold_from, sold_to)
 
 
+def demand_forecast_job(spark: SparkSession, base_dir: str, cut_off: date = FORECAST_CUT_OFF,
+                        store: str | None = None) -> DataFrame:
+    """Store the forecast after ``cut_off`` and, in ``errors``, how far off it was on the days since exported."""
+    t = _tables(spark, base_dir)
+    target = PublishedStore(spark, store or new_workspace(spark, "forecast"))
+    run = new_run_id()
+    sold = forecasts.sold_quantities(t.sales_invoices, t.sales_invoice_items, last=cut_off)
+    forecast = stored(forecasts.demand_forecast(sold, cut_off), "forecast")
+    after = forecasts.sold_quantities(t.sales_invoices, t.sales_invoice_items, cut_off + timedelta(days=1),
+                                      cut_off + timedelta(days=forecasts.SPAN_DAYS))
+    target.write("forecasts", forecast, run)
+    target.write("errors", forecasts.forecast_error(forecast, after), run)
+    target.publish(run)
+    return forecast
+
+
 # -- staff ---------------------------------------------------------------------------
 
 def active_employees_job(spark: SparkSession, base_dir: str) -> DataFrame:
