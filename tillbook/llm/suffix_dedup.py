@@ -3,8 +3,9 @@
 Every 100-byte string (a window) of a text has an anchor: the 32 bytes in it with the smallest hash.
 Equal windows have equal anchors, so only texts around anchors that occur more than once can
 repeat.  Passages that equal an earlier passage byte for byte are settled by that.  The other
-passages around repeated anchors, and those that may repeat within themselves, are dealt to shards by anchor.  Each shard sorts the suffixes of
-its passages; windows that share their whole length with a neighbour in that order are equal.
+passages around repeated anchors, and those that may repeat within themselves, are dealt to shards by anchor.  Passages
+around an anchor that very many share are cut up first, and dealt by more of the bytes beside it.  Each shard sorts
+the suffixes of its passages; windows that share their whole length with a neighbour in that order are equal.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ LENGTH = 100
 ANCHOR = 32
 #: Passages per shard on average; a passage has fewer than 2 * LENGTH bytes.
 SHARD_PASSAGES = 4000
+#: Passages around one anchor per part that each of them is cut into.
+CROWD = 500
+#: Parts compared with each other before the shuffle, which bounds a task's memory.
+SETTLED_PARTS = 50_000
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
@@ -54,13 +60,15 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A run is `seen` if the same bytes stand at an earlier place as a whole.  Equal passages within a
     batch are settled before the shuffle, so a passage that fills the corpus sends one row per batch.
+    `parts` says into how many parts the passages around a run's anchor are cut, from their number.
     """
     marks = texts.mapInArrow(lambda batches: _marks(batches, length), "anchor bigint, passage bigint, doc bigint, twin bigint, start int, windows int, inner boolean, seen boolean")
     same = Window.partitionBy("anchor", "passage").orderBy("doc", "twin", "start")
     near = Window.partitionBy("anchor")
     ranked = marks.withColumn("place", F.rank().over(same)).withColumn("varies", F.min("passage").over(near) != F.max("passage").over(near))
-    ranked = ranked.withColumn("seen", F.col("seen") | (F.col("place") > 1)).where("seen or varies or inner")
-    return stored(ranked.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "windows", "anchor", "seen")).alias("runs")), "repeated-runs")
+    parts = F.least(F.lit(length - ANCHOR + 1), F.ceil(F.count("*").over(near) / CROWD)).cast("int")
+    ranked = ranked.withColumn("parts", parts).withColumn("seen", F.col("seen") | (F.col("place") > 1)).where("seen or varies or inner")
+    return stored(ranked.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "windows", "anchor", "seen", "parts")).alias("runs")), "repeated-runs")
 
 
 def _identity(key: str, text: str) -> list:
@@ -101,13 +109,7 @@ def _runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     width = length - ANCHOR + 1
     if len(data) < length:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-    hashes, step = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while step < ANCHOR:
-        hashes = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 1 << 64)) + hashes[step:]
-        step *= 2
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(32)
+    hashes = _hashes(data)
     least, step = hashes, 1
     while 2 * step <= width:
         least = np.minimum(least[:-step], least[step:])
@@ -126,24 +128,77 @@ def _runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return anchors, starts, sizes, inner
 
 
+def _hashes(data: bytes) -> np.ndarray:
+    """A hash of the ANCHOR bytes from each position on."""
+    hashes, step = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while step < ANCHOR:
+        hashes = hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 1 << 64)) + hashes[step:]
+        step *= 2
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= np.uint64(0xBF58476D1CE4E5B9)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def _parts(passage: bytes, anchor: int, parts: int, length: int) -> Iterator[tuple[int, int, int]]:
+    """`key, first, windows` for each part of a passage: runs of windows with their anchor at a similar place.
+
+    Windows of one part all hold the same bytes beside the anchor, and more of them the more parts there
+    are.  These bytes make the key, so equal windows have equal keys.
+    """
+    width = length - ANCHOR + 1
+    at = np.flatnonzero(_hashes(passage).view(np.int64) == anchor)
+    windows = np.arange(len(passage) - length + 1)
+    anchors = at[np.searchsorted(at, windows)]  # the first one in each window
+    part = (anchors - windows) * parts // width
+    edges = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(anchors) != 0)))
+    for first, end in zip(edges.tolist(), [*edges[1:].tolist(), len(windows)], strict=True):
+        here, place = int(part[first]), int(anchors[first])
+        nearest, farthest = -(-here * width // parts), -(-(here + 1) * width // parts) - 1
+        shared = passage[place - nearest : place + length - farthest]
+        yield xxhash.xxh3_64_intdigest(shared, here) - (1 << 63), first, end - first
+
+
 def _passages(rows: DataFrame, length: int) -> DataFrame:
-    """The bytes of each run that no equal passage has settled."""
+    """The bytes of each run that no equal passage has settled.
+
+    Parts of passages that an earlier text of the same batch has too are `seen` and need no bytes.
+    """
+    schema = pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("twin", pa.int64()), ("start", pa.int32()), ("windows", pa.int32()), ("seen", pa.bool_()), ("bytes", pa.binary())])
+
+    def settled(parts: list[tuple]) -> Iterator[dict]:
+        first: dict[tuple[int, bytes], tuple] = {}
+        for doc, twin, start, windows, key, data in sorted(parts):
+            place = (doc, twin, start)
+            seen = first.setdefault((key, data), place) != place
+            yield {"anchor": hash(place) if seen else key, "doc": doc, "twin": twin, "start": start, "windows": windows, "seen": seen, "bytes": b"" if seen else data}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
+            crowded = []
             for row in batch.select(["doc", "twin", "text", "runs"]).to_pylist():
                 if last == (last := (row["doc"], row["twin"])):
                     continue  # copies of a row usually follow each other, and one is enough
                 runs = [r for r in row["runs"] or [] if not r["seen"]]
-                if runs:
-                    data = row["text"].encode()
-                    yield pa.RecordBatch.from_pylist(
-                        [{"anchor": r["anchor"], "doc": row["doc"], "twin": row["twin"], "start": r["start"], "bytes": data[r["start"] : r["start"] + r["windows"] + length - 1]} for r in runs],
-                        schema=pa.schema([("anchor", pa.int64()), ("doc", pa.int64()), ("twin", pa.int64()), ("start", pa.int32()), ("bytes", pa.binary())]),
-                    )
-
-    return rows.mapInArrow(read, "anchor bigint, doc bigint, twin bigint, start int, bytes binary")
+                if not runs:
+                    continue
+                data, whole = row["text"].encode(), []
+                for r in runs:
+                    passage = data[r["start"] : r["start"] + r["windows"] + length - 1]
+                    if r["parts"] == 1:
+                        whole.append({"anchor": r["anchor"], "doc": row["doc"], "twin": row["twin"], "start": r["start"], "windows": r["windows"], "seen": False, "bytes": passage})
+                        continue
+                    for key, first, windows in _parts(passage, r["anchor"], r["parts"], length):
+                        crowded.append((row["doc"], row["twin"], r["start"] + first, windows, key, passage[first : first + windows + length - 1]))
+                if whole:
+                    yield pa.RecordBatch.from_pylist(whole, schema=schema)
+                if len(crowded) >= SETTLED_PARTS:
+                    yield pa.RecordBatch.from_pylist(list(settled(crowded)), schema=schema)
+                    crowded = []
+            if crowded:
+                yield pa.RecordBatch.from_pylist(list(settled(crowded)), schema=schema)
+
+    return rows.mapInArrow(read, "anchor bigint, doc bigint, twin bigint, start int, windows int, seen boolean, bytes binary")
 
 
 def _compare(passages: DataFrame, length: int) -> DataFrame:
@@ -151,6 +206,11 @@ def _compare(passages: DataFrame, length: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _shards(whole_groups(batches, "anchor")):
+            seen = rows["seen"].combine_chunks()
+            yield from rows.filter(seen).select(["doc", "twin", "start", "windows"]).to_batches()
+            rows = rows.filter(pc.invert(seen))
+            if not rows.num_rows:
+                continue
             doc, twin, start = (rows[c].to_numpy() for c in ("doc", "twin", "start"))
             order = np.lexsort((start, twin, doc))
             again = (np.diff(doc[order]) == 0) & (np.diff(twin[order]) == 0) & (np.diff(start[order]) == 0)
