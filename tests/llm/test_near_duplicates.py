@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tillbook.llm import embedding_dedup, quality_classifier, simhash_dedup, suffix_dedup
-from tillbook.llm.components import connected_components, split_groups
+from tillbook.llm.components import connected_components, split_groups, with_smallest
 from tillbook.llm.suffix_array import JoinedStrings
 
 
@@ -34,6 +34,12 @@ def test_components_of_chains_stars_and_empty_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_smallest_of_large_and_small_groups(spark):
+    rows = [(0, i) for i in range(3000, 0, -1)] + [(g, g + i) for g in range(1, 1200) for i in range(2)] + [(5000, None)]
+    found = with_smallest(spark.createDataFrame(rows, "g long, v long"), "g", "v", "least").collect()
+    assert sorted((r.g, r.v or 0, r.least) for r in found) == sorted((g, v or 0, None if v is None else g or 1) for g, v in rows)
+
+
 def test_split_groups_lets_every_pair_meet_once(spark):
     rows = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 99)], "g int, m int")
     parts = {}
@@ -137,6 +143,34 @@ def test_repeated_strings_are_removed_exactly(spark):
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
 
 
+def test_crowded_anchors_are_spread_without_losing_a_repeat(spark, monkeypatch):
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choice("abcde ") for _ in range(n))
+    common, line = letters(140), letters(70)
+    texts = []
+    for i in range(150):  # surroundings that agree for a few letters, or for many with an earlier text
+        before, after = letters(60), letters(60)
+        texts += [before + common + after, letters(i) + line + letters(50), before[i % 60 :] + line + after, "-" * (90 + i) + line]
+    rows = list(enumerate(texts))
+    expected = without_repeats(rows)
+    for crowd in (1, 20, 200):
+        monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+        found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+        assert {r.doc_id: (bytes(r.kept), r.n_spans) for r in found} == expected
+
+
+def test_an_anchor_in_many_surroundings_has_many_keys():
+    draw = np.random.default_rng(6)
+    anchor = bytes(draw.integers(97, 123, suffix_dedup.ANCHOR).astype(np.uint8))
+    value, keys = int(suffix_dedup._hashes(anchor).view(np.int64)[0]), []
+    for _ in range(1000):
+        before, after = (bytes(draw.integers(97, 123, 68).astype(np.uint8)) for _ in range(2))
+        found = list(suffix_dedup._parts(before + anchor + after, value, 5, 100))
+        assert sum(n for _, _, n in found) == 69
+        keys += [key for key, _, _ in found]
+    assert len(set(keys)) == len(keys) == 5000
+
+
 def test_repeated_rows_are_one_text(spark):
     draw = random.Random(8)
     long, other = ("".join(draw.choice("abcde ") for _ in range(400)) for _ in range(2))

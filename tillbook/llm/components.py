@@ -62,6 +62,25 @@ def split_groups(rows: DataFrame, keys: list[str], member: str, block_rows: int)
     return rows.withColumn("part", part).drop("blocks")
 
 
+#: A group holding more than this share of all rows is matched without a shuffle; there are at most 1 / SHARE of them.
+SHARE = 0.001
+
+
+def with_smallest(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """The rows with the smallest `value` of their group as `name`; nulls in `group` are not expected.
+
+    The groups are reduced map-side.  The few large ones are broadcast back to their rows, so
+    only rows of small groups are dealt by group.
+    """
+    rows = stored(rows, "grouped")
+    least = stored(rows.groupBy(group).agg(F.min(value).alias(name), F.count("*").alias("members")), "smallest")
+    large = F.col("members") > SHARE * rows.count()
+    few = least.where(large).select(group, name, F.lit(True).alias("large"))
+    marked = rows.join(F.broadcast(few), group, "left")
+    rest = marked.where("large is null").drop(name, "large").join(least.where(~large).drop("members"), group)
+    return marked.where("large").drop("large").unionByName(rest)
+
+
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Pairs with the smallest of each node and its neighbours; reduced before the join, which can split hot nodes."""
     least = pairs.groupBy("n").agg(F.min("m").alias("found"))

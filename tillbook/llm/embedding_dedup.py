@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import whole_groups
-from tillbook.llm.components import connected_components, split_groups, stored
+from tillbook.llm.components import connected_components, split_groups, stored, with_smallest
 
 RECALL = 0.999
 #: Collisions that a pair needs before it is verified.
@@ -71,8 +71,7 @@ def duplicate_groups(vectors: DataFrame, key: str = "vec_id", vector: str = "emb
     groups = connected_components(found, "node", "root").withColumnRenamed("node", "member")
     named = distinct.select("node", "copies", "first").join(links, "node", "left").join(groups, F.col("node") == F.col("member"), "left")
     named = named.select("node", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(smallest, "component").select("node", "n_links", "component_id")
+    named = with_smallest(named, "component", "first", "component_id").select("node", "n_links", "component_id")
     return rows.join(named, "node", "left").select(
         F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "key").alias("component_id")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import derive
-from tillbook.llm.components import connected_components, split_groups, stored
+from tillbook.llm.components import connected_components, split_groups, stored, with_smallest
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -54,8 +54,7 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle: int = SHINGLE, max_b
     distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("first"))
     groups = connected_components(near_fingerprints(distinct.select("fingerprint"), max_bits))
     named = distinct.join(groups, distinct.fingerprint == groups.node, "left").select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = named.join(smallest, "component").select("fingerprint", "component_id")
+    named = with_smallest(named, "component", "first", "component_id").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("key", "text_hash", "fingerprint", "component_id")
 
 
