@@ -27,7 +27,7 @@ LENGTH = 100
 ANCHOR = 32
 #: Passages per shard on average; a passage has fewer than 2 * LENGTH bytes.
 SHARD_PASSAGES = 4000
-#: Passages around one anchor per part that each of them is cut into.
+#: Passages around one anchor that stay whole; each doubling of their number beyond this cuts them into one part more.
 CROWD = 500
 #: Parts compared with each other before the shuffle, which bounds a task's memory.
 SETTLED_PARTS = 50_000
@@ -66,7 +66,8 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     same = Window.partitionBy("anchor", "passage").orderBy("doc", "twin", "start")
     near = Window.partitionBy("anchor")
     ranked = marks.withColumn("place", F.rank().over(same)).withColumn("varies", F.min("passage").over(near) != F.max("passage").over(near))
-    parts = F.least(F.lit(length - ANCHOR + 1), F.ceil(F.count("*").over(near) / CROWD)).cast("int")
+    doublings = F.ceil(F.log2(F.greatest(F.count("*").over(near) / CROWD, F.lit(1.0))))
+    parts = F.least(F.lit(length - ANCHOR + 1), doublings + 1).cast("int")
     ranked = ranked.withColumn("parts", parts).withColumn("seen", F.col("seen") | (F.col("place") > 1)).where("seen or varies or inner")
     return stored(ranked.groupBy("doc", "twin").agg(F.collect_set(F.struct("start", "windows", "anchor", "seen", "parts")).alias("runs")), "repeated-runs")
 
