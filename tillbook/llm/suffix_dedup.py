@@ -102,7 +102,8 @@ def _settle(anchor, passage, doc, twin, start, windows, inner) -> list[np.ndarra
     first = np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
     seen = again & ((doc != doc[first]) | (twin != twin[first]) | (start != start[first]))
     spread = (passage ^ (doc * 1_000_003 + start)) * 0x2545F4914F6CDD1D
-    return [np.where(seen, spread, anchor), passage, doc, twin, start, windows, inner, seen]
+    back = np.argsort(order)  # rows of one text together take less room in the shuffle
+    return [c[back] for c in (np.where(seen, spread, anchor), passage, doc, twin, start, windows, inner, seen)]
 
 
 def _runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
