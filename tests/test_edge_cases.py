@@ -32,6 +32,15 @@ def test_replayed_invoice_rows_count_once(spark):
     assert row["total_sales"] == D("100.00") and row["invoice_count"] == 1
 
 
+def test_replayed_lines_count_once_in_ranges_of_any_length(spark):
+    t = tables(spark, companies=[company("Shop", "S")], sales_invoices=[invoice("A", "Shop", 10)] * 2,
+               sales_invoice_items=[line("L1", "A", "X", 2)] * 3 + [line("L2", "A", "X", 2)])
+    for days in (0, 31, 32, 700):
+        row = one(sales.daily_summary(t.companies, t.customers, t.sales_invoices, t.sales_invoice_items,
+                                      DAY - dt.timedelta(days=days), DAY))
+        assert row["total_items_sold"] == 4 and row["total_invoices"] == 1
+
+
 def test_payment_labels_compare_exactly(spark):
     inv = table(spark, "sales_invoices", [
         invoice("A", "Shop", 100, method=None), invoice("B", "Shop", 100, method=""),

@@ -75,3 +75,12 @@ def test_daily_close_pushes_the_date_and_prunes_columns(spark, small_dir):
     scans = [line for line in text.splitlines() if "sales_invoices.parquet" in line]
     assert scans and all("posting_date" in s and "GreaterThanOrEqual" in s for s in scans)
     assert all("remarks" not in s and "taxes" not in s for s in scans)
+
+
+def test_a_long_backfill_holds_its_lines_in_no_hash_table(spark, small_dir):
+    from tillbook.operators import sales
+    from tillbook.sources import Tables
+    t = Tables(spark, small_dir)
+    df = sales.daily_summary(t.companies, t.customers, t.sales_invoices, t.sales_invoice_items,
+                             jobs.BACKFILL_FROM, jobs.BACKFILL_TO)
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*parent#", plan_text(df))
