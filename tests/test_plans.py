@@ -84,3 +84,19 @@ def test_a_long_backfill_holds_its_lines_in_no_hash_table(spark, small_dir):
     df = sales.daily_summary(t.companies, t.customers, t.sales_invoices, t.sales_invoice_items,
                              jobs.BACKFILL_FROM, jobs.BACKFILL_TO)
     assert not re.search(r"HashAggregate\(keys=\[[^]]*parent#", plan_text(df))
+
+
+def test_ingest_removes_copies_in_the_shuffle_that_orders_them(spark, small_dir, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans[path.rsplit("/", 1)[-1]] = plan_text(self._df)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    jobs.ingest_sources_job(spark, small_dir)
+    for name in ("sales_invoices", "sales_invoice_items"):
+        plan = plans[f"{name}.parquet"]
+        assert plan.count("Exchange rangepartitioning") == 1
+        assert "Exchange hashpartitioning(name#" not in plan

@@ -32,20 +32,22 @@ _DATE_ORDER = {
 }
 
 
-def clean_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One table read with its declared schema; replayed copies dropped.
+def in_order(rows: DataFrame, keys: tuple[str, ...], replayed: bool = False) -> DataFrame:
+    """The rows range-partitioned and sorted by ``keys``; copies of a ``replayed`` feed dropped.
 
     Rows of a replayed feed that share a name are identical, so keeping one
-    row per name removes exactly the repeated rows.  Nothing else changes:
-    blanks, white space, nulls and out-of-domain values stay as delivered.
+    row per name removes exactly the repeated rows.  Copies also share the keys and so
+    fall into the same range: removing them there needs no shuffle of its own.  Nothing else
+    changes: blanks, white space, nulls and out-of-domain values stay as delivered.
     """
-    df = read_table(spark, base_dir, name)
-    if name in REPLAYED_TABLES:
-        df = df.dropDuplicates(["name"])
-    return df
+    rows = rows.repartitionByRange(*keys)
+    if replayed:
+        rows = rows.dropDuplicates(list(dict.fromkeys([*keys, "name"])))
+    return rows.sortWithinPartitions(*keys)
 
 
-def _with_invoice_month(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+def with_invoice_month(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The lines with the month of their invoice; ``invoices`` has one row per name."""
     # An already ingested folder carries the month; it is recomputed, not doubled.
     lines = lines.drop(LINE_MONTH)
     months = invoices.select(F.col("name").alias("parent"),
@@ -71,19 +73,17 @@ def ingest_sources(spark: SparkSession, base_dir: str, out_dir: str,
         order.insert(0, "sales_invoices")
     for name in order:
         target = os.path.join(out_dir, f"{name}.parquet")
-        df = clean_table(spark, base_dir, name)
+        df = read_table(spark, base_dir, name)
         writer = None
         if name in _DATE_ORDER:
-            keys = _DATE_ORDER[name]
-            df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            df = in_order(df, _DATE_ORDER[name], name in REPLAYED_TABLES)
         if name == "sales_invoice_items":
-            invoices = stored_invoices if stored_invoices is not None else clean_table(
-                spark, base_dir, "sales_invoices")
-            df = _with_invoice_month(df, invoices)
+            invoices = stored_invoices if stored_invoices is not None else read_table(
+                spark, base_dir, "sales_invoices").dropDuplicates(["name"])
             # Range partitions over (month, invoice) keep each task within one
             # or two month folders while splitting a busy month between tasks.
-            writer = (df.repartitionByRange(LINE_MONTH, "parent")
-                      .sortWithinPartitions(LINE_MONTH, "parent").write.partitionBy(LINE_MONTH))
+            df = in_order(with_invoice_month(df, invoices), (LINE_MONTH, "parent"), True)
+            writer = df.write.partitionBy(LINE_MONTH)
         (writer or df.write).mode("errorifexists").parquet(target)
         stored = read_table(spark, out_dir, name)
         if name == "sales_invoices":
